@@ -133,8 +133,8 @@ def run_ingest(spark: SparkSession, captures: DataFrame, stores: DataFrame, hist
     channels = chan.join(ids, ["store_name", "collected_at"]).select(
         "snapshot_id", "channel", "contacts", "sales", "revenue", "period_start").checkpoint(eager=True)
     run_id = uuid.uuid4().hex[:12]
-    history.write_side("rejects", run_id, result.rejects)
-    history.write_side("unknown", run_id, result.unknown)
+    history.write_side("rejects", run_id, result.rejects, ["store_name", "collected_at"])
+    history.write_side("unknown", run_id, result.unknown, ["store_name", "collected_at"])
     history.write_side("runs", run_id, result.summary)
     history.append(staged, channels)
     new_ids = staged.select("snapshot_id")

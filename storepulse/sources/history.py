@@ -39,10 +39,17 @@ APPENDED_CHANNELS = T.StructType(list(SCHEMAS["snapshot_channels"].fields) + [
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds at least one committed write (a ``_SUCCESS`` marker at any depth)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName() == "_SUCCESS":
+            return True
+    return False
 
 
 class History:
@@ -96,8 +103,16 @@ class History:
         snapshots.select(*APPENDED_SNAPSHOTS.fieldNames()).write.mode("append") \
             .partitionBy("period_start").parquet(self.snapshots_path)
 
-    def write_side(self, name: str, run_id: str, df: DataFrame) -> str:
-        """Write a side output of a run (rejects, unknown stores, summary) to its own folder."""
-        path = f"{self.warehouse}/{name}/run={run_id}"
+    def write_side(self, name: str, run_id: str, df: DataFrame, keys: list[str] | None = None) -> str:
+        """Write a side output of a run (rejects, unknown stores, summary) to its own folder.
+
+        With ``keys``, rows an earlier run already wrote are left out, so a rerun
+        quarantines nothing twice.
+        """
+        root = f"{self.warehouse}/{name}"
+        if keys and _has_data(self.spark, root):
+            earlier = self.spark.read.parquet(root).select(*keys)
+            df = df.join(earlier, keys, "left_anti")
+        path = f"{root}/run={run_id}"
         df.write.mode("errorifexists").parquet(path)
         return path
