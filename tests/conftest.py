@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from storepulse.session import build_session
 
+# Rows collected to Python carry timestamps in the process's zone; the jobs work in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
