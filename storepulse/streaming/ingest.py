@@ -19,8 +19,9 @@ from storepulse.sources.tables import SCHEMAS
 def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table read as a file stream with its schema.
 
-    ``path`` is a landing folder (every new file is new input) or a single file,
-    which is streamed from its folder with a file-name filter.
+    ``path`` is a landing folder, where every new file at any depth is new input
+    (runs usually land in dated subfolders), or a single file, which is streamed
+    from its folder with a file-name filter.
     """
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
@@ -30,7 +31,7 @@ def table_stream(spark: SparkSession, path: str, table: str, max_files_per_trigg
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def captures_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
