@@ -151,11 +151,26 @@ def _violation(df: DataFrame, table: str, rule: str, column: str, key: Column) -
                      key.alias("row_key"))
 
 
+def _row_rules(df: DataFrame, table: str) -> list[Column]:
+    """Per-row checks of one table as (rule, column) structs, NULL where the row passes."""
+    def hit(cond: Column, rule: str, column: str) -> Column:
+        return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+
+    checks = [hit(F.col(c).isNull(), "not_null", c) for c in NOT_NULL.get(table, ())]
+    checks += [hit(F.length(c) > n, "length", c) for c, n in MAX_LENGTH.get(table, ())]
+    checks += [hit(F.col(c) < 0, "non_negative", c) for c in NON_NEGATIVE.get(table, ())]
+    if table == "snapshots" and "level" in df.columns:
+        checks.append(hit(F.col("level").isNotNull() & ~F.col("level").isin(*LEVELS), "domain", "level"))
+    return checks
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per violation of a declared constraint; clean tables give no rows.
 
     Later schema versions' defaults are applied first, as the database fills them
-    into older rows when the column is added.
+    into older rows when the column is added. Each table is read once for all
+    per-row rules (the failed rules of a row are exploded from one array), once
+    for its primary key and once per foreign key it holds.
     """
     tables = {name: fill_evolved(df, name) for name, df in tables.items()}
     parts: list[DataFrame] = []
@@ -165,22 +180,10 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         parts.append(_violation(dup, table, "primary_key", ",".join(keys), _row_key(table)))
     emails = tables["managers"].groupBy("email").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
     parts.append(_violation(emails, "managers", "unique", "email", F.col("email")))
-    for table, cols in NOT_NULL.items():
-        df = tables[table]
-        for c in cols:
-            parts.append(_violation(df.where(F.col(c).isNull()), table, "not_null", c, _row_key(table)))
-    for table, limits in MAX_LENGTH.items():
-        df = tables[table]
-        for c, n in limits:
-            parts.append(_violation(df.where(F.length(c) > n), table, "length", c, _row_key(table)))
-    for table, cols in NON_NEGATIVE.items():
-        df = tables[table]
-        for c in cols:
-            parts.append(_violation(df.where(F.col(c) < 0), table, "non_negative", c, _row_key(table)))
-    snaps = tables["snapshots"]
-    if "level" in snaps.columns:
-        bad = snaps.where(F.col("level").isNotNull() & ~F.col("level").isin(*LEVELS))
-        parts.append(_violation(bad, "snapshots", "domain", "level", _row_key("snapshots")))
+    for table, df in tables.items():
+        failed = df.select(_row_key(table).alias("row_key"),
+                           F.explode(F.array_compact(F.array(*_row_rules(df, table)))).alias("_v"))
+        parts.append(failed.select(F.lit(table).alias("table_name"), "_v.rule", "_v.column_name", "row_key"))
     fks = (("stores", "manager_id", "managers", "manager_id"),
            ("snapshots", "store_id", "stores", "store_id"),
            ("snapshot_channels", "snapshot_id", "snapshots", "snapshot_id"))
