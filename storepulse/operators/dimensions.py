@@ -15,6 +15,7 @@ from storepulse.sources.tables import SCHEMAS, fill_evolved
 
 REGISTRY_ACTIONS = ("inserted", "updated", "ignored", "skipped")
 STORE_FIELDS = ("store_name", "base_url", "email", "secret", "manager_id", "active", "sales_goal", "revenue_goal")
+MANAGER_FIELDS = ("manager_name", "email")
 
 
 def _nonempty(c: Column) -> Column:
@@ -95,25 +96,131 @@ def merged_stores(actions: DataFrame, stores: DataFrame, created_at: Column) ->
         "manager_id", "active", "created_at", "sales_goal", "revenue_goal")
 
 
+def patch_entities(dim: DataFrame, patches: DataFrame, key: str, fields: tuple[str, ...],
+                   ignore_empty: tuple[str, ...] = (), order: str = "seq") -> tuple[DataFrame, DataFrame]:
+    """(new dimension, rejected patches): per entity and field, the last non-NULL value by ``order`` wins.
+
+    NULL means "keep", so no field can be cleared; an empty text in an
+    ``ignore_empty`` field is ignored too (a blank password changes nothing).
+    Patches for unknown ids are rejected with the reason ``unknown id``. The
+    patches are reduced to one row per entity before they meet the dimension.
+    """
+    known = dim.select(key)
+    rejected = (patches.join(known, key, "left_anti")
+                .select(key, order, F.lit("unknown id").alias("reason")))
+    valid = patches.join(known, key, "left_semi")
+    latest = []
+    for f in fields:
+        present = F.col(f).isNotNull() & (F.col(f) != F.lit("") if f in ignore_empty else F.lit(True))
+        latest.append(F.max_by(F.col(f), F.when(present, F.col(order))).alias(f"_p_{f}"))
+    per_entity = valid.groupBy(key).agg(*latest)
+    joined = dim.join(per_entity, key, "left")
+    cols = [F.coalesce(F.col(f"_p_{f}"), F.col(f)).alias(f) if f in fields else F.col(f) for f in dim.columns]
+    return joined.select(*cols), rejected
+
+
 def patch_stores(stores: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new store dimension, rejected patches): per store and field, the last non-NULL value by seq wins.
 
     An empty secret is ignored and no field can be cleared; patches for unknown
     store ids are rejected with the reason ``unknown id``.
     """
-    known = stores.select("store_id")
-    rejected = (patches.join(known, "store_id", "left_anti")
-                .select("store_id", "seq", F.lit("unknown id").alias("reason")))
-    valid = patches.join(known, "store_id", "left_semi")
-    latest = []
-    for f in STORE_FIELDS:
-        present = F.col(f).isNotNull() & (F.col(f) != F.lit("") if f == "secret" else F.lit(True))
-        latest.append(F.max_by(F.col(f), F.when(present, F.col("seq"))).alias(f"_p_{f}"))
-    per_store = valid.groupBy("store_id").agg(*latest)
-    joined = stores.join(per_store, "store_id", "left")
-    cols = [F.coalesce(F.col(f"_p_{f}"), F.col(f)).alias(f) if f in STORE_FIELDS else F.col(f)
-            for f in SCHEMAS["stores"].fieldNames()]
-    return joined.select(*cols), rejected
+    return patch_entities(stores, patches, "store_id", STORE_FIELDS, ignore_empty=("secret",))
+
+
+def patch_managers(managers: DataFrame, patches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new manager dimension, rejected patches): name and email by last non-NULL value per manager."""
+    return patch_entities(managers, patches, "manager_id", MANAGER_FIELDS)
+
+
+def insert_entities(dim: DataFrame, new_rows: DataFrame, key: str, defaults: dict[str, Column],
+                    unique: tuple[str, ...] = (), order: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(new dimension, rejected rows): add rows with defaults and fresh ids above the existing ones.
+
+    Columns of the dimension missing from ``new_rows`` take ``defaults`` (NULL
+    when none is given); ``defaults`` also override what the rows carry, as
+    for flags a caller may not set. With ``unique``, a row whose values are
+    already present, on any row active or not, is rejected with ``already
+    present``, and a value repeated within the batch is kept once (first by
+    ``order``), the others rejected with ``repeated``. Ids are dense, ordered
+    by ``order`` (``unique`` when not given) and assigned without a global sort.
+    """
+    order = tuple(order) or tuple(unique) or tuple(c for c in new_rows.columns if c != key)
+    types = {f.name: f.dataType for f in dim.schema.fields}
+    cols = []
+    for c in dim.columns:
+        if c == key:
+            continue
+        if c in defaults:
+            cols.append(defaults[c].cast(types[c]).alias(c))
+        elif c in new_rows.columns:
+            cols.append(F.col(c).cast(types[c]).alias(c))
+        else:
+            cols.append(F.lit(None).cast(types[c]).alias(c))
+    rows = new_rows.select(*cols, *[F.col(o).alias(f"_o_{o}") for o in order if o not in dim.columns])
+    order_cols = [o if o in dim.columns else f"_o_{o}" for o in order]
+    rejected_parts = []
+    if unique:
+        present = dim.select(*unique).distinct()
+        rejected_parts.append(rows.join(present, list(unique), "left_semi")
+                              .withColumn("reason", F.lit("already present")))
+        rows = rows.join(present, list(unique), "left_anti")
+        first = rows.groupBy(*unique).agg(F.min(F.struct(*order_cols)).alias("_first"))
+        rows = rows.join(first, list(unique)).withColumn("_is_first", F.struct(*order_cols) == F.col("_first"))
+        rejected_parts.append(rows.where(~F.col("_is_first")).drop("_first", "_is_first")
+                              .withColumn("reason", F.lit("repeated")))
+        rows = rows.where(F.col("_is_first")).drop("_first", "_is_first")
+    base = F.coalesce(dim.select(F.max(key)).scalar(), F.lit(0).cast("bigint"))
+    added = dense_ids(rows, order_cols, base, key)
+    new_dim = dim.unionByName(added.select(*dim.columns))
+    reject_cols = [c for c in dim.columns if c != key] + ["reason"]
+    rejected = (rejected_parts[0].select(*reject_cols).unionByName(rejected_parts[1].select(*reject_cols))
+                if rejected_parts else
+                rows.limit(0).withColumn("reason", F.lit(None).cast("string")).select(*reject_cols))
+    return new_dim, rejected
+
+
+def insert_managers(managers: DataFrame, new_rows: DataFrame, created_at: Column) -> tuple[DataFrame, DataFrame]:
+    """Add managers (name, email): never admins, active, unique email even against inactive managers."""
+    defaults = {"is_admin": F.lit(False), "active": F.lit(True), "created_at": created_at}
+    return insert_entities(managers, new_rows, "manager_id", defaults, unique=("email",),
+                           order=("email", "manager_name"))
+
+
+def insert_stores(stores: DataFrame, new_rows: DataFrame, created_at: Column) -> tuple[DataFrame, DataFrame]:
+    """Add stores (name, base_url, email, secret, manager_id): active, no goals, fresh ids."""
+    defaults = {"active": F.lit(True), "created_at": created_at}
+    return insert_entities(stores, new_rows, "store_id", defaults,
+                           order=("store_name", "email", "base_url"))
+
+
+def deactivate_entities(dim: DataFrame, requests: DataFrame, key: str, flag: str = "active",
+                        actor: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(new dimension, rejected requests): soft delete, so history and references stay.
+
+    ``requests`` holds the ids to deactivate (column ``key``) and, with
+    ``actor``, the id of who asks: nobody deactivates their own row (reason
+    ``own row``). Unknown ids are rejected with ``unknown id``. A deactivated
+    manager's stores keep their owner id.
+    """
+    known = dim.select(key)
+    cols = [key] + ([actor] if actor else [])
+    asked = requests.select(*cols)
+    unknown = asked.join(known, key, "left_anti").withColumn("reason", F.lit("unknown id"))
+    valid = asked.join(known, key, "left_semi")
+    parts = [unknown]
+    if actor:
+        own = F.coalesce(F.col(actor) == F.col(key), F.lit(False))
+        parts.append(valid.where(own).withColumn("reason", F.lit("own row")))
+        valid = valid.where(~own)
+    rejected = parts[0]
+    for p in parts[1:]:
+        rejected = rejected.unionByName(p)
+    hit = valid.select(key).distinct().withColumn("_off", F.lit(True))
+    new_dim = (dim.join(hit, key, "left")
+               .select(*[F.when(F.col("_off"), F.lit(False)).otherwise(F.col(flag)).alias(flag) if c == flag
+                         else F.col(c) for c in dim.columns]))
+    return new_dim, rejected
 
 
 # Declared limits of the stored tables.

@@ -161,3 +161,15 @@ def fill_evolved(df: DataFrame, table: str) -> DataFrame:
 def read_evolved(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Typed read that also fills the later schema versions' defaults."""
     return fill_evolved(scan_table(spark, location, table), table)
+
+
+def scan_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Saved dashboard pages as the ``dashboard_pages`` table: one file per page.
+
+    Pages are laid out as ``<path>/store_name=<name>/collected_at=<UTC time>/<file>``
+    (directory values URL-escaped, as Spark writes partition folders); each file
+    is read whole, newlines included, and becomes one row. Files are split
+    across tasks, so a run with many stores reads its pages in parallel.
+    """
+    schema = "html string, store_name string, collected_at timestamp"
+    return spark.read.schema(schema).text(path, wholetext=True).select("store_name", "collected_at", "html")
