@@ -45,29 +45,31 @@ def score_against_previous(df: DataFrame, prev: str = "prev", rules: ScoreRules
 
     ``prev`` is a struct column with the previous snapshot's five metrics, NULL
     when there is none. Points and alerts use the unrounded changes with strict
-    bounds; the alert shows the absolute change to one place.
+    bounds; the alert shows the absolute change to one place. The unrounded
+    changes are computed in one projection and everything derived from them in
+    the next, so the plan is analysed twice rather than once per column.
     """
-    out = df
-    for metric, change in SCORED_METRICS:
-        out = out.withColumn(_raw(change), percent_change(F.col(metric), F.col(f"{prev}.{metric}")))
+    staged = df.select("*", *[percent_change(F.col(metric), F.col(f"{prev}.{metric}")).alias(_raw(change))
+                              for metric, change in SCORED_METRICS])
     by_change = {r.change: r for r in rules.drops}
     points = []
     alerts = []
     for _, change in SCORED_METRICS:
         rule = by_change[change]
-        raw = F.col(_raw(change))
-        points.append(F.when(raw < rule.severe, F.lit(rule.severe_points))
-                      .when(raw < rule.mild, F.lit(rule.mild_points))
+        c = F.col(_raw(change))
+        points.append(F.when(c < rule.severe, F.lit(rule.severe_points))
+                      .when(c < rule.mild, F.lit(rule.mild_points))
                       .otherwise(F.lit(0)))
-        shown = F.call_function("format_number", F.abs(raw), F.lit("0.0"))
-        alerts.append(F.when(raw < rule.severe, F.concat(F.lit(rule.alert + " "), shown, F.lit("%"))))
+        shown = F.call_function("format_number", F.abs(c), F.lit("0.0"))
+        alerts.append(F.when(c < rule.severe, F.concat(F.lit(rule.alert + " "), shown, F.lit("%"))))
     score = sum(points[1:], points[0]).cast("double")
-    out = out.withColumn("score", score)
-    out = out.withColumn("level", alert_level(F.col("score"), rules))
-    out = out.withColumn("alerts", F.array_compact(F.array(*alerts)))
-    for _, change in SCORED_METRICS:
-        out = out.withColumn(change, F.round(F.col(_raw(change)), 2))
-    return out.drop(*[_raw(c) for c in CHANGE_NAMES])
+    kept = [F.col(c) for c in df.columns if c not in (*CHANGE_NAMES, "score", "level", "alerts")]
+    return staged.select(
+        *kept,
+        *[F.round(F.col(_raw(c)), 2).alias(c) for c in CHANGE_NAMES],
+        score.alias("score"),
+        alert_level(score, rules).alias("level"),
+        F.array_compact(F.array(*alerts)).alias("alerts"))
 
 
 def alert_level(score: Column, rules: ScoreRules = DEFAULT.score) -> Column:
