@@ -42,8 +42,17 @@ def resolved_batch(captures: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch rows whose (store, collection time) is not stored yet."""
-    return batch.join(stored.select("store_id", "collected_at"), ["store_id", "collected_at"], "left_anti")
+    """Batch rows whose (store, collection time) is not stored yet.
+
+    The history is first reduced to the keys the batch holds (a semi-join whose
+    build side is the batch: adaptive execution broadcasts it when its measured
+    size is under the broadcast threshold, and runtime bloom filters prune the
+    history scan), so a weekly run does not shuffle every stored key.
+    """
+    keys = ["store_id", "collected_at"]
+    batch_keys = batch.select(*keys).distinct()
+    already = stored.select(*keys).join(batch_keys, keys, "left_semi")
+    return batch.join(already, keys, "left_anti")
 
 
 def previous_of_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
