@@ -13,11 +13,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def duckdb_statement(name: str) -> str:
     """The DuckDB statement stating what job ``name`` returns."""
     return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_statement_names() -> list[str]:
     """Names of the jobs that ship a DuckDB statement."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
