@@ -83,10 +83,14 @@ def previous_of_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def ingest(captures: DataFrame, stores: DataFrame, stored: DataFrame, stored_channels_ids: DataFrame | None = None,
-           single_count: bool = False) -> IngestResult:
-    """Score the landed captures against the stored history and build the rows to append."""
-    batch = resolved_batch(captures, stores)
-    fresh = new_rows(batch, stored)
+           single_count: bool = False, fresh: DataFrame | None = None) -> IngestResult:
+    """Score the landed captures against the stored history and build the rows to append.
+
+    ``fresh`` may carry the new rows already found (``new_rows`` of the resolved
+    batch), so a caller that materialises them once reuses them here.
+    """
+    if fresh is None:
+        fresh = new_rows(resolved_batch(captures, stores), stored)
     with_prev = previous_of_batch(fresh, stored)
     scored = scoring.apply_goal_override(scoring.score_against_previous(with_prev, "prev"), "goal_met")
     base = F.coalesce(stored.select(F.max("snapshot_id")).scalar(), F.lit(0).cast("bigint"))

@@ -124,11 +124,12 @@ def run_ingest(spark: SparkSession, captures: DataFrame, stores: DataFrame, hist
     and with the snapshots are the same. Returns the snapshots this run appended.
     """
     checkpoint_root(spark)
-    result = ing.ingest(captures, stores, history.snapshots(), single_count=single_count)
+    # The run's new rows are found once against the history and kept: both the
+    # scored snapshots and their channel rows are built from them.
+    fresh = ing.new_rows(ing.resolved_batch(captures, stores), history.snapshots()).checkpoint(eager=True)
+    result = ing.ingest(captures, stores, history.snapshots(), single_count=single_count, fresh=fresh)
     staged = result.snapshots.checkpoint(eager=True)
     ids = staged.select("store_name", "collected_at", "snapshot_id", "period_start")
-    good, _ = cap.split_failed_captures(captures)
-    fresh = ing.new_rows(ing.resolved_batch(captures, stores), history.snapshots())
     chan = reconcile(fresh.select("store_name", "collected_at", "contact_channels", "sales_channels"), single_count)
     channels = chan.join(ids, ["store_name", "collected_at"]).select(
         "snapshot_id", "channel", "contacts", "sales", "revenue", "period_start").checkpoint(eager=True)
