@@ -137,7 +137,7 @@ def run_ingest(spark: SparkSession, captures: DataFrame, stores: DataFrame, hist
     history.write_side("rejects", run_id, result.rejects, ["store_name", "collected_at"])
     history.write_side("unknown", run_id, result.unknown, ["store_name", "collected_at"])
     history.write_side("runs", run_id, result.summary)
-    history.append(staged, channels)
+    history.append(staged, channels, run_id)
     new_ids = staged.select("snapshot_id")
     return history.appended_snapshots().join(new_ids, "snapshot_id", "left_semi")
 

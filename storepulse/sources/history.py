@@ -9,8 +9,11 @@ Layout of a warehouse folder::
     <warehouse>/runs/run=<id>/...           run summaries
 
 Channel rows are written before their snapshots, and readers reach channel rows
-only through snapshots, so a run that dies between the two writes leaves no
-visible half-run: the rerun anti-joins on the snapshot key and writes again.
+only through snapshots, matching on the snapshot id and the id of the run that
+wrote both. A run that dies between the two writes leaves channel rows no
+snapshot of its run points to; the rerun anti-joins on the snapshot key, may
+assign the same snapshot ids, and writes again under its own run id, so the
+orphaned rows stay invisible.
 """
 
 from __future__ import annotations
@@ -32,10 +35,12 @@ SCORED_FIELDS = [
     T.StructField("alerts", T.ArrayType(T.StringType())),
 ]
 
-# Snapshots as appended by an ingest run: the stored columns plus the frozen score.
-APPENDED_SNAPSHOTS = T.StructType(list(SCHEMAS["snapshots"].fields) + SCORED_FIELDS)
+RUN_FIELD = T.StructField("run_id", T.StringType())
+
+# Snapshots as appended by an ingest run: the stored columns, the frozen score and the run.
+APPENDED_SNAPSHOTS = T.StructType(list(SCHEMAS["snapshots"].fields) + SCORED_FIELDS + [RUN_FIELD])
 APPENDED_CHANNELS = T.StructType(list(SCHEMAS["snapshot_channels"].fields) + [
-    T.StructField("period_start", T.DateType())])
+    RUN_FIELD, T.StructField("period_start", T.DateType())])
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -90,18 +95,20 @@ class History:
         """Channel rows of visible snapshots only."""
         cols = SCHEMAS["snapshot_channels"].fieldNames()
         appended = (self.appended_channels()
-                    .join(self.appended_snapshots().select("snapshot_id"), "snapshot_id", "left_semi")
+                    .join(self.appended_snapshots().select("snapshot_id", "run_id"), ["snapshot_id", "run_id"],
+                          "left_semi")
                     .select(*cols))
         if self.base is None:
             return appended
         return scan_table(self.spark, self.base, "snapshot_channels").unionByName(appended)
 
-    def append(self, snapshots: DataFrame, channels: DataFrame) -> None:
+    def append(self, snapshots: DataFrame, channels: DataFrame, run_id: str) -> None:
         """Append one run: channel rows first, then the snapshots that make them visible."""
-        channels.select(*APPENDED_CHANNELS.fieldNames()).write.mode("append") \
-            .partitionBy("period_start").parquet(self.channels_path)
-        snapshots.select(*APPENDED_SNAPSHOTS.fieldNames()).write.mode("append") \
-            .partitionBy("period_start").parquet(self.snapshots_path)
+        run = F.lit(run_id).alias("run_id")
+        channels.select(*[run if c == "run_id" else F.col(c) for c in APPENDED_CHANNELS.fieldNames()]) \
+            .write.mode("append").partitionBy("period_start").parquet(self.channels_path)
+        snapshots.select(*[run if c == "run_id" else F.col(c) for c in APPENDED_SNAPSHOTS.fieldNames()]) \
+            .write.mode("append").partitionBy("period_start").parquet(self.snapshots_path)
 
     def write_side(self, name: str, run_id: str, df: DataFrame, keys: list[str] | None = None) -> str:
         """Write a side output of a run (rejects, unknown stores, summary) to its own folder.

@@ -91,3 +91,19 @@ def test_stream_with_restarts_equals_batch(spark, workdir):
     keys = ["store_id", "collected_at", "sales", "revenue", "goal_met"]
     assert streamed.count() == batch.count() == 3
     assert streamed.select(keys).exceptAll(batch.select(keys)).count() == 0
+
+
+def test_rerun_after_a_crash_between_writes_shows_no_orphans(spark, workdir):
+    loc = os.path.join(workdir, "tables")
+    _build(spark, loc)
+    warehouse = os.path.join(workdir, "warehouse")
+    # A run that died after writing its channel rows: the ids the rerun will assign, another run id.
+    orphans = spark.createDataFrame([(12, "Google Ads", 70, 3, Decimal("600.00"), "crashed-run", RUN.date())],
+                                    "snapshot_id long, channel string, contacts long, sales long, "
+                                    "revenue decimal(12,2), run_id string, period_start date")
+    orphans.write.partitionBy("period_start").parquet(os.path.join(warehouse, "snapshot_channels"))
+    rows = weekly_ingest(spark, loc, warehouse)
+    assert rows.count() == 3 and 12 in {r["snapshot_id"] for r in rows.collect()}
+    channels = History(spark, loc, warehouse).channels().where(F.col("snapshot_id") > 11)
+    assert channels.count() == 3
+    assert channels.groupBy("snapshot_id", "channel").count().where("count > 1").count() == 0
