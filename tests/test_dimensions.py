@@ -8,7 +8,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from statement_compare import duck_connection
 from storepulse.operators.dimensions import protect_column, reveal_column
+from storepulse.plans import duckdb_statement
 from storepulse.plans.dimensions import constraint_check, registry_merge
 from storepulse.sources.tables import SCHEMAS
 
@@ -74,6 +76,8 @@ def test_constraint_check_reports_each_violation(spark, workdir):
         (555, "Meta", 1, None, None),
     ])
     got = {(r["table_name"], r["rule"], r["column_name"], r["row_key"]) for r in constraint_check(spark, loc).collect()}
+    stated = set(duck_connection(loc).execute(duckdb_statement("constraint_check")).fetchall())
+    assert got == stated
     assert got == {
         ("managers", "primary_key", "manager_id", "2"),
         ("managers", "unique", "email", "ana@example.com"),
