@@ -77,15 +77,27 @@ def calendar_labels(spark: SparkSession, location: str) -> DataFrame:
 
 
 def store_channel_history(spark: SparkSession, location: str) -> DataFrame:
-    """Per store, week and channel family: contacts, sales, revenue and contributing snapshots."""
+    """Per store, week and channel family: contacts, sales, revenue and contributing snapshots.
+
+    Channel rows are first summed per (snapshot, family), combining map-side, so
+    fewer rows meet the join with the snapshots, and each remaining row is one
+    contributing snapshot: the count needs no distinct aggregate.
+    """
     t = Tables(spark, location)
+    zero, zmoney = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(12,2)")
+    per_snapshot = (t.snapshot_channels
+                    .select("snapshot_id", channel_family(F.col("channel")).alias("family"), "contacts",
+                            F.coalesce(F.col("sales"), zero).alias("sales"),
+                            F.coalesce(F.col("revenue"), zmoney).alias("revenue"))
+                    .groupBy("snapshot_id", "family")
+                    .agg(F.sum("contacts").alias("contacts"), F.sum("sales").alias("sales"),
+                         F.sum("revenue").alias("revenue")))
     snaps = t.snapshots.select("snapshot_id", "store_id", week_start("collected_at").alias("week_start"))
-    rows = t.snapshot_channels.join(snaps, "snapshot_id").withColumn("family", channel_family(F.col("channel")))
-    return (rows.groupBy("store_id", "week_start", "family")
-            .agg(F.sum("contacts").alias("contacts"),
-                 F.sum(F.coalesce(F.col("sales"), F.lit(0).cast("bigint"))).alias("sales"),
-                 F.sum(F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(12,2)"))).alias("revenue"),
-                 F.count_distinct("snapshot_id").alias("snapshots")))
+    return (per_snapshot.join(snaps, "snapshot_id")
+            .groupBy("store_id", "week_start", "family")
+            .agg(F.sum("contacts").alias("contacts"), F.sum("sales").alias("sales"),
+                 F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+                 F.count(F.lit(1)).alias("snapshots")))
 
 
 def evolved_history(spark: SparkSession, location: str) -> DataFrame:
