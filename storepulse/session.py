@@ -23,13 +23,38 @@ RECOMMENDED_CONF = {
 }
 
 
+def partition_settings(input_bytes: int, target_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Scan and shuffle sizing for an expected input size.
+
+    Scans split files into ``target_bytes`` pieces; shuffles start with one
+    partition per ``target_bytes`` of input (at least 200) and adaptive execution
+    coalesces them to ``target_bytes`` after each stage, or splits skewed ones,
+    so a partition fits an executor core's memory at any scale.
+    """
+    partitions = max(200, -(-int(input_bytes) // target_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_bytes),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "storepulse",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """A session configured for the storepulse jobs, with the web UI off."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  input_bytes: int | None = None) -> SparkSession:
+    """A session configured for the storepulse jobs, with the web UI off.
+
+    ``input_bytes`` (the expected size of the tables a job reads) sizes scan and
+    shuffle partitions through ``partition_settings``.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    if input_bytes:
+        conf.update(partition_settings(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -52,3 +52,12 @@ def test_match_keys_and_tokens(spark):
         match_key("v").alias("k"), long_tokens(match_key("v")).alias("t")).first()
     assert row["k"] == "campanha google  ads"
     assert row["t"] == ["campanha", "google"]
+
+
+def test_partition_sizing_grows_with_input():
+    from storepulse.session import partition_settings
+
+    small, large = partition_settings(10 ** 6), partition_settings(100 * 2 ** 40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert large["spark.sql.shuffle.partitions"] == str(100 * 2 ** 40 // (128 * 2 ** 20))
+    assert large["spark.sql.files.maxPartitionBytes"] == str(128 * 2 ** 20)
