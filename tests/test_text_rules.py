@@ -59,5 +59,6 @@ def test_partition_sizing_grows_with_input():
 
     small, large = partition_settings(10 ** 6), partition_settings(100 * 2 ** 40)
     assert small["spark.sql.shuffle.partitions"] == "200"
-    assert large["spark.sql.shuffle.partitions"] == str(100 * 2 ** 40 // (128 * 2 ** 20))
+    assert large["spark.sql.shuffle.partitions"] == "30000"
+    assert partition_settings(2 * 2 ** 40)["spark.sql.shuffle.partitions"] == str(2 * 2 ** 40 // (128 * 2 ** 20))
     assert large["spark.sql.files.maxPartitionBytes"] == str(128 * 2 ** 20)
