@@ -62,3 +62,14 @@ def test_partition_sizing_grows_with_input():
     assert large["spark.sql.shuffle.partitions"] == "30000"
     assert partition_settings(2 * 2 ** 40)["spark.sql.shuffle.partitions"] == str(2 * 2 ** 40 // (128 * 2 ** 20))
     assert large["spark.sql.files.maxPartitionBytes"] == str(128 * 2 ** 20)
+
+
+def test_months_must_be_well_formed():
+    import pytest
+
+    from storepulse.functions.calendar import parse_month
+
+    assert parse_month("2026-12") == ("2026-12-01 00:00:00", "2027-01-01 00:00:00")
+    for bad in ("2026-13", "2026-1", "abc", "2026-12-01", ""):
+        with pytest.raises(ValueError):
+            parse_month(bad)
