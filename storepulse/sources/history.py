@@ -18,6 +18,7 @@ orphaned rows stay invisible.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,18 +44,16 @@ APPENDED_CHANNELS = T.StructType(list(SCHEMAS["snapshot_channels"].fields) + [
     RUN_FIELD, T.StructField("period_start", T.DateType())])
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds at least one committed write (a ``_SUCCESS`` marker at any depth)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        if files.next().getPath().getName() == "_SUCCESS":
-            return True
-    return False
+def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+    """The Parquet data under ``path`` with ``schema``; empty when nothing was written there yet.
+
+    Only committed files are visible: writers publish files on job commit, and
+    readers skip the writers' hidden staging folders.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 class History:
@@ -74,14 +73,10 @@ class History:
         return f"{self.warehouse}/snapshot_channels"
 
     def appended_snapshots(self) -> DataFrame:
-        if _has_data(self.spark, self.snapshots_path):
-            return self.spark.read.schema(APPENDED_SNAPSHOTS).parquet(self.snapshots_path)
-        return self.spark.createDataFrame([], APPENDED_SNAPSHOTS)
+        return _read_or_empty(self.spark, APPENDED_SNAPSHOTS, self.snapshots_path)
 
     def appended_channels(self) -> DataFrame:
-        if _has_data(self.spark, self.channels_path):
-            return self.spark.read.schema(APPENDED_CHANNELS).parquet(self.channels_path)
-        return self.spark.createDataFrame([], APPENDED_CHANNELS)
+        return _read_or_empty(self.spark, APPENDED_CHANNELS, self.channels_path)
 
     def snapshots(self) -> DataFrame:
         """Every stored snapshot with the stored-table columns."""
@@ -117,9 +112,9 @@ class History:
         quarantines nothing twice.
         """
         root = f"{self.warehouse}/{name}"
-        if keys and _has_data(self.spark, root):
-            earlier = self.spark.read.parquet(root).select(*keys)
-            df = df.join(earlier, keys, "left_anti")
+        if keys:
+            earlier = _read_or_empty(self.spark, T.StructType([df.schema[k] for k in keys]), root)
+            df = df.join(earlier.select(*keys), keys, "left_anti")
         path = f"{root}/run={run_id}"
         df.write.mode("errorifexists").parquet(path)
         return path
