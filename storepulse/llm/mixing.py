@@ -4,8 +4,8 @@ Each source is to supply a target number of words. With ``target / size`` as the
 document is taken, every document is taken that many times rounded down, and once more with the rest as
 its probability. The cube method draws these: it moves the probabilities of three documents at a time
 along the one direction that changes neither the expected number of documents nor that of words, until
-one of them is 0 or 1. The last dozen documents of a source, its smallest among them, are rounded in the
-way that comes closest to the target.
+one of them is 0 or 1. The last dozen documents of a source, short and long ones, are rounded in the way
+that comes closest to the target.
 
 Documents are drawn in groups of bounded size, whose undecided rest is drawn once more per source, so one
 source may hold most of the corpus. Choices follow from ids and sizes alone: reruns agree. A null text
@@ -108,7 +108,9 @@ def draw(ids: list[int], sizes: list[int], chances: list[float], land: bool) ->
 def _drawn(land: bool):
     def run(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(rows)
-        order = np.lexsort((table["doc_id"].to_numpy(), -table["size"].to_numpy()))  # small ones last: they land closest
+        order = np.lexsort((table["doc_id"].to_numpy(), -table["size"].to_numpy()))
+        last = np.unique(np.linspace(0, len(order) - 1, RESERVE).astype(int))  # documents of all sizes can make up any rest
+        order = np.concatenate([np.delete(order, last), order[last]])
         table = table.take(pa.array(order)).select(["source", "doc_id", "size", "chance"])
         chances = draw(*(table[name].to_pylist() for name in ("doc_id", "size", "chance")), land)
         yield from table.set_column(3, "chance", pa.array(chances, pa.float64())).to_batches()
