@@ -7,8 +7,8 @@ along the one direction that changes neither the expected number of documents no
 one of them is 0 or 1. The last dozen documents of a source, short and long ones, are rounded in the way
 that comes closest to the target.
 
-Documents are drawn in groups of bounded size, whose undecided rest is drawn once more per source, so one
-source may hold most of the corpus. Choices follow from ids and sizes alone: reruns agree. A null text
+Documents are drawn in groups, whose undecided rest is drawn once more per source. Groups grow with the
+root of a source's documents, and so does that rest: one source may hold most of the corpus. Choices follow from ids and sizes alone: reruns agree. A null text
 has no words; a null source is a source of its own. Without any words every target is 0.
 """
 
@@ -26,7 +26,7 @@ from storepulse.llm.stage_tables import keep
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5          # words of the mix, as a share of all words
 MOST_REPEATS = 2.0   # mean number of times that a source's documents may be taken
-GROUP = 50_000       # documents that are drawn together
+GROUP = 2_000        # documents that are drawn together, at least
 RESERVE = 10         # documents of a group that wait for the landing
 
 DRAWN = "source string, doc_id long, size long, chance double"
@@ -127,8 +127,9 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
                    .drop("_source"), "source-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     named = sources.withColumnRenamed("source", "_source")
+    size = F.greatest(F.lit(GROUP), F.sqrt(F.col("n") * RESERVE))
     rated = (sized.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("rate", rate)
-             .withColumn("group", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / GROUP))))
+             .withColumn("group", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / size))))
     flown = keep(rated.select("source", "doc_id", "size", (F.col("rate") - F.floor("rate")).alias("chance"), "group")
                  .groupBy("source", "group").applyInArrow(_drawn(False), DRAWN), "first-draw")
     settled = F.col("chance").isin(0.0, 1.0)
