@@ -7,8 +7,8 @@ as the rate, and each place keeps the shingle that came first. Texts that agree
 places are compared by their shingles, and are near copies from a Jaccard similarity of 0.8 on.
 
 Large groups of copies never become all their pairs. Equal texts are represented by one of them. In
-each band, texts are first compared with the one of smallest id; only those that this leaves in
-different groups are compared with each other.
+each band, texts are first compared with the one of smallest id. Where that leaves a band in different
+groups, its texts are compared across groups if they share one of their rarest shingles, as near copies must.
 
 A text without words is a copy of none. Case matters for letters outside A to Z only.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
@@ -108,6 +108,27 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(shared >= SIMILAR * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b"))
 
 
+def _sharing_rare_shingles(sets: DataFrame) -> DataFrame:
+    """Pairs of texts from different components that can be alike enough; no such pair is missing.
+
+    Shingles stand in one order for all texts, rare ones first. Two texts as alike as ``SIMILAR`` share so
+    many that the first shared one comes early in both; what edits changed is rare and takes those places.
+    """
+    each = sets.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    # A shingle of one text only takes a place among the first, but leads nowhere.
+    ranked = each.join(common, "shingle", "left").withColumn("place", F.row_number().over(
+        Window.partitionBy("doc_id").orderBy(F.coalesce("texts", F.lit(1)), "shingle")))
+    first = keep(ranked.where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * SIMILAR - 1e-9) + 1) & F.col("texts").isNotNull())
+                 .select("doc_id", "component", "n", "shingle", "place"), "rare-shingles")
+    a, b = first.alias("a"), first.alias("b")
+    shared = F.ceil((F.col("a.n") + F.col("b.n")) * (SIMILAR / (1 + SIMILAR)) - 1e-9)
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+                   & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("a.place") <= F.col("a.n") - shared + 1)
+                   & (F.col("b.place") <= F.col("b.n") - shared + 1))
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+
+
 def group_copies(documents: DataFrame) -> DataFrame:
     """``doc_id, group_id``: the smallest id of the group of near copies that a document belongs to."""
     documents = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
@@ -128,11 +149,8 @@ def group_copies(documents: DataFrame) -> DataFrame:
     placed = members.join(groups, F.col("doc_id") == F.col("id"), "left").select(
         "band", "head", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     torn = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = keep(placed.join(torn.select("band"), "band"), "torn-bands")
-    a, b = rest.alias("a"), rest.alias("b")
-    across = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-                     & (F.col("a.doc_id") > F.col("b.doc_id")) & (F.col("b.doc_id") != F.col("b.head")))
-              .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
+    apart = placed.join(torn.select("band"), "band", "left_semi").select("doc_id", "component").distinct()
+    across = _sharing_rare_shingles(sets.join(apart, "doc_id"))
     more = keep(_similar(across, sets), "copies-across-groups")
     if not more.isEmpty():
         groups = connected(links.union(more))
