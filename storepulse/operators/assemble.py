@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from storepulse.config import DEFAULT, FamilyRules
 from storepulse.operators import extract as ex
 from storepulse.operators.captures import backfill_totals, family_contacts
-from storepulse.operators.markup import extract_badges
+from storepulse.operators.markup import extract_cards
 from storepulse.sources.tables import CONTACT_ENTRY, MONEY, SALES_ENTRY
 
 KEY = ex.KEY
@@ -30,7 +30,7 @@ def assemble_captures(pages: DataFrame, chart_data: DataFrame, tooltips: DataFra
     keys = (pages.select(*KEY).unionByName(chart_data.select(*KEY)).unionByName(tooltips.select(*KEY))
             .unionByName(payloads.select(*KEY)).distinct())
     revenue = ex.extract_revenue(pages)
-    badges = ex.pick_badges(pages, extract_badges(pages))
+    badges = ex.pick_badges(pages, extract_cards(pages))
     chosen = ex.prefer_source(chart_data, tooltips, payloads)
     contacts = (chosen.where(F.col("kind") == "contacts").groupBy(*KEY)
                 .agg(F.array_sort(F.collect_list(F.struct("position", "label", "contacts"))).alias("_c")))

@@ -6,6 +6,8 @@ it rejected, instead of one write per request.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -305,16 +307,22 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _key_bytes(df: DataFrame, key: str) -> Column:
+    """32 bytes derived from a key of any length, held as data so that no plan or log shows them."""
+    derived = bytearray(hashlib.sha256(key.encode()).digest())
+    return df.sparkSession.createDataFrame([(derived,)], "key binary").select("key").scalar()
+
+
 def protect_column(df: DataFrame, col: str, key: str, out: str) -> DataFrame:
     """Encrypt a sensitive column (AES-GCM, base64 text); NULL or empty values become NULL."""
     value = F.when(F.coalesce(F.col(col), F.lit("")) != F.lit(""), F.col(col))
-    encrypted = F.aes_encrypt(value.cast("binary"), F.lit(key).cast("binary"), F.lit("GCM"), F.lit("DEFAULT"))
+    encrypted = F.aes_encrypt(value.cast("binary"), _key_bytes(df, key), F.lit("GCM"), F.lit("DEFAULT"))
     cipher = F.regexp_replace(F.base64(encrypted), r"[\r\n]", "")
     return df.withColumn(out, F.when(value.isNotNull(), cipher))
 
 
 def reveal_column(df: DataFrame, col: str, key: str, out: str) -> DataFrame:
     """Decrypt a protected column; NULL stays NULL, a wrong key or corrupt text reads as ''."""
-    plain = F.try_aes_decrypt(F.try_to_binary(F.col(col), F.lit("base64")), F.lit(key).cast("binary"),
+    plain = F.try_aes_decrypt(F.try_to_binary(F.col(col), F.lit("base64")), _key_bytes(df, key),
                               F.lit("GCM"), F.lit("DEFAULT"))
     return df.withColumn(out, F.when(F.col(col).isNotNull(), F.coalesce(plain.cast("string"), F.lit(""))))

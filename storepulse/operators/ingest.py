@@ -33,12 +33,16 @@ class IngestResult:
     summary: DataFrame        # per run date: total, succeeded, failed, failed stores
 
 
-def resolved_batch(captures: DataFrame, stores: DataFrame) -> DataFrame:
-    """Good captures with their store, identical copies once, totals back-filled, goal flag frozen."""
+def landed_batch(captures: DataFrame, stores: DataFrame) -> DataFrame:
+    """Good captures with their store and the figures they landed with, identical copies once."""
     good, _ = cap.split_failed_captures(captures)
     resolved = cap.resolve_stores(good.dropDuplicates(), stores)
-    resolved = resolved.dropDuplicates(["store_id", "collected_at"])
-    return cap.backfill_totals(resolved).withColumn("goal_met", cap.goal_met_at_ingest())
+    return resolved.dropDuplicates(["store_id", "collected_at"])
+
+
+def resolved_batch(captures: DataFrame, stores: DataFrame) -> DataFrame:
+    """The landed batch with zero totals back-filled and the goal flag frozen."""
+    return cap.backfill_totals(landed_batch(captures, stores)).withColumn("goal_met", cap.goal_met_at_ingest())
 
 
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -63,10 +67,10 @@ def previous_of_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
     batch_rows = batch.select(*cols, F.lit(None).cast("bigint").alias("_tie"), F.lit(1).alias("_src"))
     # One candidate per (store, time): a stored row before a batch row, then the greatest id.
     rows = stored_rows.unionByName(batch_rows)
-    first = batch.groupBy("store_id").agg(F.min("collected_at").alias("_first"))
-    scoped = rows.join(first, "store_id")
-    tail = scoped.where(F.col("collected_at") >= F.col("_first")).drop("_first")
-    head = (scoped.where(F.col("collected_at") < F.col("_first"))
+    # Before the batch's earliest row only each store's newest one counts, so the history isn't joined or shuffled.
+    start = batch.select(F.min("collected_at")).scalar()
+    tail = rows.where(F.col("collected_at") >= start)
+    head = (rows.where(F.col("collected_at") < start)
             .groupBy("store_id")
             .agg(F.max(F.struct("collected_at", F.col("_tie"), *scoring.METRIC_NAMES)).alias("_r"))
             .select("store_id", "_r.collected_at", *[F.col(f"_r.{m}").alias(m) for m in scoring.METRIC_NAMES],

@@ -18,10 +18,13 @@ from pyspark.sql import types as T
 
 from storepulse.operators.extract import KEY, scan_payloads
 
+_LARGEST = 2 ** 63 - 1
+
 BADGE = T.StructType([
     T.StructField("position", T.IntegerType()),
     T.StructField("value", T.LongType()),
     T.StructField("label", T.StringType()),
+    T.StructField("card", T.StringType()),
 ])
 FOUND = T.StructType([
     T.StructField("label", T.StringType()),
@@ -107,7 +110,8 @@ def page_badges(html: str | None) -> list[dict]:
 
     The label is the trimmed text of the first descendant of the leaf's parent that
     is not a first child; when that is empty, the grandparent's text with the first
-    occurrence of the number removed.
+    occurrence of the number removed. ``card`` is the parent's text without the number.
+    A number too long for a bigint has no value.
     """
     if not html:
         return []
@@ -122,15 +126,17 @@ def page_badges(html: str | None) -> list[dict]:
         if not _DIGITS.fullmatch(digits):
             continue
         parent = node.parent
-        label = ""
+        label = card = ""
         if parent is not None and parent is not builder.root:
+            card = parent.text().replace(digits, "", 1).strip()
             near = _first_non_first_child(parent)
             label = near.text().strip() if near is not None else ""
             if not label:
                 grand = parent.parent
                 if grand is not None and grand is not builder.root:
                     label = grand.text().strip().replace(digits, "", 1).strip()
-        found.append({"position": len(found), "value": int(digits), "label": label})
+        value = int(digits) if len(digits.lstrip("0")) <= 19 and int(digits) <= _LARGEST else None
+        found.append({"position": len(found), "value": value, "label": label, "card": card})
     return found
 
 
@@ -145,6 +151,13 @@ def extract_badges(pages: DataFrame) -> DataFrame:
             .select(*KEY, "b.position", "b.value", "b.label"))
 
 
+def extract_cards(pages: DataFrame) -> DataFrame:
+    """The badges of each page; one whose label is a mere number is labelled by the text of its card."""
+    own_number = F.col("b.label").rlike("^[0-9]+$")
+    return (pages.select(*KEY, F.explode(_badges_udf(F.col("html"))).alias("b"))
+            .select(*KEY, "b.position", "b.value", F.when(own_number, F.col("b.card")).otherwise(F.col("b.label")).alias("label")))
+
+
 def _is_number(x: object) -> bool:
     return isinstance(x, (int, float))
 
@@ -204,7 +217,7 @@ def discover_arrays(body: str | None, max_depth: int = 8) -> list[dict]:
     """
     try:
         doc = json.loads(body) if body else None
-    except ValueError:
+    except (ValueError, RecursionError):  # unreadable, or nested too deeply to read
         return []
     merged: dict[str, tuple[int, float]] = {}
     pending: list[tuple[object, int]] = [(doc, 0)]

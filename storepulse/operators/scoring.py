@@ -7,7 +7,7 @@ scored with one "previous row" pass and plain column expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT, ScoreRules
@@ -108,21 +108,14 @@ def score_history(snapshots: DataFrame, rules: ScoreRules = DEFAULT.score) -> Da
 def latest_with_previous(snapshots: DataFrame, as_of: Column) -> DataFrame:
     """The newest snapshot of each store up to ``as_of``, with its previous snapshot's metrics.
 
-    Only two rows per store are needed to score the newest one, so instead of
-    ordering whole histories this takes the newest row per store (a map-side
-    combined aggregate), then the newest row before it among the same store's rows.
+    Each store's rows are cut to the two newest before the shuffle, and the second
+    of them is the first one's previous: one scan and one small shuffle.
     """
-    from storepulse.operators.latest import latest_snapshot
-
-    latest = latest_snapshot(snapshots, as_of)
-    marks = latest.select("store_id", F.col("collected_at").alias("_l_at"), F.col("snapshot_id").alias("_l_id"))
-    earlier = (snapshots.where(F.col("collected_at") <= as_of)
-               .join(marks, "store_id")
-               .where(F.struct("collected_at", "snapshot_id") < F.struct("_l_at", "_l_id")))
-    prev = (earlier.groupBy("store_id")
-            .agg(F.max(F.struct("collected_at", "snapshot_id", *METRIC_NAMES)).alias("_p"))
-            .select("store_id", F.struct(*[F.col(f"_p.{m}").alias(m) for m in METRIC_NAMES]).alias("prev")))
-    return latest.join(prev, "store_id", "left")
+    newest = Window.partitionBy("store_id").orderBy(F.desc("collected_at"), F.desc("snapshot_id"))
+    two = (snapshots.where(F.col("collected_at") <= as_of)
+           .withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= 2))
+    return (two.withColumn("prev", F.lead(F.struct(*METRIC_NAMES)).over(newest))
+            .where(F.col("_place") == 1).drop("_place"))
 
 
 def score_between(snapshots: DataFrame, start: Column, end: Column, rules: ScoreRules = DEFAULT.score) -> DataFrame:
@@ -142,19 +135,15 @@ def score_between(snapshots: DataFrame, start: Column, end: Column, rules: Score
 def score_selected(snapshots: DataFrame, keep: Column, rules: ScoreRules = DEFAULT.score) -> DataFrame:
     """The snapshots matching ``keep``, scored as in the full history.
 
-    Per store, only rows from its first kept row onwards, plus the one newest row
-    before it, are ordered; the rest of the history is only filtered and aggregated.
+    Only rows from the earliest kept one onwards are ordered, and before it the one
+    newest row of each store; the rest of the history is only filtered and aggregated.
     """
-    order = F.struct("collected_at", "snapshot_id")
+    from storepulse.operators.latest import latest_snapshot
+
     marked = snapshots.withColumn("_keep", F.coalesce(keep, F.lit(False)))
-    first = marked.where(F.col("_keep")).groupBy("store_id").agg(F.min(order).alias("_first"))
-    joined = marked.join(first, "store_id")
-    tail = joined.where(order >= F.col("_first")).drop("_first")
-    rest = [c for c in snapshots.columns if c not in ("store_id", "collected_at", "snapshot_id")]
-    head = (joined.where(order < F.col("_first"))
-            .groupBy("store_id").agg(F.max(F.struct("collected_at", "snapshot_id", *rest)).alias("_r"))
-            .select("store_id", "_r.*").withColumn("_keep", F.lit(False)))
-    rows = tail.unionByName(head)
+    start = marked.where(F.col("_keep")).select(F.min("collected_at")).scalar()
+    before = latest_snapshot(snapshots.where(F.col("collected_at") < start), start).withColumn("_keep", F.lit(False))
+    rows = marked.where(F.col("collected_at") >= start).unionByName(before)
     return score_history(rows, rules).where(F.col("_keep")).drop("_keep")
 
 

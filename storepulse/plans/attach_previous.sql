@@ -6,7 +6,8 @@ FROM (
     batch AS (
         SELECT DISTINCT n.store_id, c.collected_at,
                coalesce(c.google_contacts, 0) AS g, coalesce(c.meta_contacts, 0) AS m,
-               coalesce(c.group_contacts, 0) AS p, CASE WHEN sales = 0 THEN coalesce(list_sum(list_transform(sales_channels, lambda e: e.sales)), 0) ELSE sales END AS s, CASE WHEN revenue = 0 THEN coalesce(list_sum(list_transform(sales_channels, lambda e: e.revenue)), 0) ELSE revenue END::DECIMAL(12,2) AS r
+               coalesce(c.group_contacts, 0) AS p, coalesce(c.sales, 0) AS s,
+               coalesce(c.revenue, 0)::DECIMAL(12,2) AS r
         FROM captures c JOIN names n ON n.store_name = c.store_name
         WHERE (error IS NULL OR error = '')
     ),

@@ -59,8 +59,12 @@ def constraint_check(spark: SparkSession, location: str) -> DataFrame:
 
 
 def secret_key(spark: SparkSession, key: str | None = None) -> str:
-    """The column key: the argument, else the session setting, else a fresh random key for this run."""
-    return key or spark.conf.get(SECRET_KEY_CONF, None) or secrets.token_hex(16)
+    """The column key: the argument, else the session setting; without either a random one, kept in that setting."""
+    key = key or spark.conf.get(SECRET_KEY_CONF, None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set(SECRET_KEY_CONF, key)
+    return key
 
 
 def encrypt_store_secrets(spark: SparkSession, location: str, key: str | None = None) -> DataFrame:

@@ -100,6 +100,26 @@ def store_channel_history(spark: SparkSession, location: str) -> DataFrame:
                  F.count(F.lit(1)).alias("snapshots")))
 
 
+def store_goal_history(spark: SparkSession, location: str) -> DataFrame:
+    """Per store and calendar month: snapshots, those that met the goal, and their share in percent."""
+    s = Tables(spark, location).snapshots
+    counted = s.groupBy("store_id", month_label("collected_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("snapshots"), F.count_if(F.coalesce("goal_met", F.lit(False))).alias("goals_met"))
+    share = F.round(F.col("goals_met").cast("decimal(20,0)") * 100 / F.col("snapshots"), 1)
+    return counted.withColumn("hit_rate", share.cast("double"))
+
+
+def channel_conversion_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Per channel family and week: contacts, sales, and sales in percent of contacts over all stores."""
+    t = Tables(spark, location)
+    per_snapshot = t.snapshot_channels.groupBy("snapshot_id", channel_family(F.col("channel")).alias("family")).agg(
+        F.sum("contacts").alias("contacts"), F.sum(F.coalesce("sales", F.lit(0))).alias("sales"))
+    weeks = t.snapshots.select("snapshot_id", week_start("collected_at").alias("week_start"))
+    return (per_snapshot.join(weeks, "snapshot_id").groupBy("family", "week_start")
+            .agg(F.sum("contacts").alias("contacts"), F.sum("sales").alias("sales"))
+            .withColumn("conversion", F.try_divide(F.col("sales").cast("double") * 100, F.col("contacts").cast("double"))))
+
+
 def evolved_history(spark: SparkSession, location: str) -> DataFrame:
     """Channel rows joined to their snapshots, with the defaults later schema versions give older rows."""
     t = Tables(spark, location)

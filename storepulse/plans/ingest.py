@@ -94,7 +94,7 @@ def goal_met_at_ingest(spark: SparkSession, location: str) -> DataFrame:
 def attach_previous(spark: SparkSession, location: str) -> DataFrame:
     """Each resolved capture with the metrics of the store's newest earlier row (stored or landed)."""
     t = Tables(spark, location)
-    batch = ing.resolved_batch(t.captures, t.stores)
+    batch = ing.landed_batch(t.captures, t.stores)
     rows = ing.previous_of_batch(batch, t.snapshots)
     zero = F.lit(0).cast("bigint")
     return rows.select(
@@ -136,7 +136,7 @@ def run_ingest(spark: SparkSession, captures: DataFrame, stores: DataFrame, hist
     run_id = uuid.uuid4().hex[:12]
     history.write_side("rejects", run_id, result.rejects, ["store_name", "collected_at"])
     history.write_side("unknown", run_id, result.unknown, ["store_name", "collected_at"])
-    history.write_side("runs", run_id, result.summary)
+    history.write_side("runs", run_id, result.summary, result.summary.columns)
     history.append(staged, channels, run_id)
     new_ids = staged.select("snapshot_id")
     return history.appended_snapshots().join(new_ids, "snapshot_id", "left_semi")

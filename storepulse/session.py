@@ -24,18 +24,19 @@ RECOMMENDED_CONF = {
 
 
 def partition_settings(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
-                       max_partitions: int = 30_000) -> dict[str, str]:
+                       max_partitions: int | None = None) -> dict[str, str]:
     """Scan and shuffle sizing for an expected input size.
 
     Scans split files into ``target_bytes`` pieces. Shuffles start with one
-    partition per ``target_bytes`` of input, at least 200 and at most
-    ``max_partitions``: the jobs project few columns and combine map-side, so
+    partition per ``target_bytes`` of input, at least 200 and, where given, at most
+    ``max_partitions``. The jobs project few columns and combine map-side, so
     shuffled bytes stay well below the input, and a higher reducer count would
     only grow the map-output metadata (map tasks times reducers). Adaptive
     execution then coalesces partitions to ``target_bytes`` after each stage and
     splits skewed join partitions.
     """
-    partitions = min(max_partitions, max(200, -(-int(input_bytes) // target_bytes)))
+    partitions = max(200, -(-int(input_bytes) // target_bytes))
+    partitions = min(partitions, max_partitions or partitions)
     return {
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
@@ -61,6 +62,7 @@ def build_session(master: str = "local[*]", app_name: str = "storepulse",
         conf.update(partition_settings(input_bytes))
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+        conf["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -70,10 +72,8 @@ def build_session(master: str = "local[*]", app_name: str = "storepulse",
 def apply_job_conf(spark: SparkSession) -> None:
     """Pin the runtime settings the jobs depend on (UTC above all)."""
     for key, value in RECOMMENDED_CONF.items():
-        try:
+        if spark.conf.isModifiable(key):
             spark.conf.set(key, value)
-        except Exception:
-            pass
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -89,6 +89,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = sc.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not root:
         root = tempfile.mkdtemp(prefix="storepulse-")
         sc.setCheckpointDir(root)

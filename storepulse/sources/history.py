@@ -52,7 +52,9 @@ def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> Data
     """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

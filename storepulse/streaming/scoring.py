@@ -77,6 +77,8 @@ def score_stream(captures: DataFrame, stores: DataFrame, stored: DataFrame) -> D
     seed = latest_snapshot(stored, F.lit("9999-12-31 00:00:00").cast("timestamp")).select(
         "store_id", F.col("collected_at").alias("seed_collected_at"),
         *[F.col(m).cast("double").alias(f"seed_{m}") for m in METRICS])
+    # A capture landed again, in this or a later batch, is the same snapshot however old it is.
+    fresh = fresh.dropDuplicates(["store_id", "collected_at"])
     rows = fresh.join(seed, "store_id", "left").select(
         "store_id", "collected_at", "goal_met", *[F.col(m).cast("double").alias(m) for m in METRICS],
         "seed_collected_at", *[f"seed_{m}" for m in METRICS])
