@@ -69,13 +69,14 @@ def number_newest_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]
             .drop("_offset", "_n_in_bucket", _BUCKET))
 
 
-def dense_ids(df: DataFrame, order: Sequence[str], base: Column, out: str, spread: int = 1024) -> DataFrame:
+def dense_ids(df: DataFrame, order: Sequence[str], base: Column, out: str, spread: int | None = None) -> DataFrame:
     """Add ``out`` = ``base`` + 1, 2, 3 ... : unique, dense, deterministic ids.
 
-    Rows are hashed on ``order`` into ``spread`` groups; each group numbers its rows
+    Rows are hashed on ``order`` into ``spread`` groups (as many as shuffle partitions, at least 1024); each group numbers its rows
     and is offset by the sizes of the groups before it. The offset table has at
     most ``spread`` rows, so it is broadcast.
     """
+    spread = spread or max(1024, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     group = F.pmod(F.xxhash64(*[F.col(o) for o in order]), F.lit(spread))
     staged = df.withColumn("_id_group", group)
     staged = staged.withColumn(

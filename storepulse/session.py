@@ -24,19 +24,18 @@ RECOMMENDED_CONF = {
 
 
 def partition_settings(input_bytes: int, target_bytes: int = 128 * 1024 * 1024,
-                       max_partitions: int | None = None) -> dict[str, str]:
+                       max_partitions: int = 30_000) -> dict[str, str]:
     """Scan and shuffle sizing for an expected input size.
 
     Scans split files into ``target_bytes`` pieces. Shuffles start with one
-    partition per ``target_bytes`` of input, at least 200 and, where given, at most
-    ``max_partitions``. The jobs project few columns and combine map-side, so
+    partition per ``target_bytes`` of input, at least 200 and at most
+    ``max_partitions``, which a caller may raise: the jobs project few columns and combine map-side, so
     shuffled bytes stay well below the input, and a higher reducer count would
     only grow the map-output metadata (map tasks times reducers). Adaptive
     execution then coalesces partitions to ``target_bytes`` after each stage and
     splits skewed join partitions.
     """
-    partitions = max(200, -(-int(input_bytes) // target_bytes))
-    partitions = min(partitions, max_partitions or partitions)
+    partitions = min(max_partitions, max(200, -(-int(input_bytes) // target_bytes)))
     return {
         "spark.sql.files.maxPartitionBytes": str(target_bytes),
         "spark.sql.shuffle.partitions": str(partitions),

@@ -75,8 +75,9 @@ def test_a_cluster_needs_a_shared_folder(monkeypatch):
         session.checkpoint_root(Session())
 
 
-def test_partition_settings_follow_the_input():
-    assert session.partition_settings(100 * 2 ** 40)["spark.sql.shuffle.partitions"] == str(100 * 2 ** 40 // 2 ** 27)
+def test_partition_settings_can_be_raised():
+    raised = session.partition_settings(100 * 2 ** 40, max_partitions=200_000)
+    assert set(v for k, v in raised.items() if "artition" in k and "Bytes" not in k and "Threshold" not in k) == {"200000"}
 
 
 def test_channel_conversion_trend(spark, workdir):
