@@ -47,6 +47,12 @@ class Encoder:
         self.pieces, self.scores, self.bytes = vocabulary["pieces"], vocabulary["scores"], vocabulary["bytes"]
         self.longest = max(map(len, self.pieces), default=1)
         self.names = {i: piece for piece, i in self.pieces.items()}
+        self.backwards: dict = {}  # the pieces by their characters from the last to the first; "" leads to the id
+        for piece, i in self.pieces.items():
+            node = self.backwards
+            for char in reversed(piece):
+                node = node.setdefault(char, {})
+            node[""] = i
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.edges: dict[tuple[int, bool], list[int]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
@@ -111,41 +117,45 @@ class Encoder:
         return self.apart[key]
 
     def search(self, text: str) -> list[int]:
-        """Ids of a stretch of text without line ends, in memory bounded by the longest piece."""
+        """Ids of a stretch of text without line ends, with pointers for a few of its longest pieces at most."""
         ids: list[int] = []
-        begin, last = [0], [-1]  # for each position since the last final boundary: where its last piece begins, and its id
-        held = ""
-        for char in text:
-            held += char
-            at = len(held)
-            for start in range(max(0, at - self.longest), at):
-                piece = self.pieces.get(held[start:])
-                if piece is not None and last[start] is not None and (
-                        last[start] < 0 or self.stay_apart(last[start], piece)):
+        begin, last, done = [0], [-1], 0  # for each position from `done` on: where its last piece begins, and its id
+        apart, limit = self.apart, 4 * self.longest
+        for at in range(1, len(text) + 1):
+            node, start, ends = self.backwards, at - 1, []
+            while start >= done and (node := node.get(text[start])):
+                if "" in node:
+                    ends.append((start - done, node[""]))
+                start -= 1
+            while ends:  # only one of them goes with what stands before it
+                start, piece = ends.pop()
+                before = last[start]
+                if before < 0 or (apart[before, piece] if (before, piece) in apart else self.stay_apart(before, piece)):
                     begin.append(start)
                     last.append(piece)
                     break
             else:  # a character without a piece: its bytes, which nothing merges with
-                begin.append(at - 1)
-                last.append(-2 if char not in self.pieces else None)
-            if at >= 4 * self.longest:
-                open_at = set(range(at - self.longest + 1, at + 1))
+                begin.append(at - done - 1)
+                last.append(-2)
+            if at - done >= limit:
+                open_at = set(range(at - done - self.longest + 1, at - done + 1))
                 while len(open_at) > 1:
                     latest = max(open_at)
                     open_at.remove(latest)
                     open_at.add(begin[latest])
                 final = open_at.pop()
                 if final > 0:
-                    ids += self.path(held, begin, last, final)
-                    held = held[final:]
+                    ids += self.path(text[done:done + final], begin, last)
+                    done += final
                     begin, last = [0] + [b - final for b in begin[final + 1:]], last[final:]
-        return ids + self.path(held, begin, last, len(held))
+        return ids + self.path(text[done:], begin, last)
 
-    def path(self, held: str, begin: list[int], last: list[int], at: int) -> list[int]:
-        """The ids that the pointers give from the last final boundary to ``at``."""
+    def path(self, text: str, begin: list[int], last: list[int]) -> list[int]:
+        """The ids that the pointers give for ``text``, from its end back to its beginning."""
         back: list[int] = []
+        at = len(text)
         while at > 0:
-            back += [last[at]] if last[at] >= 0 else [self.bytes[b] for b in reversed(held[begin[at]:at].encode())]
+            back += [last[at]] if last[at] >= 0 else [self.bytes[b] for b in reversed(text[begin[at]:at].encode())]
             at = begin[at]
         return back[::-1]
 
