@@ -6,8 +6,8 @@ where that piece begins. Only positions within one longest piece of the current
 continued: once their pointers lead back to one common boundary, the ids before it are final and the
 stretch is let go. The ids are those of the SentencePiece library, and decoding them restores the text.
 
-No piece has a word's beginning or a line end inside it, so all paths meet there. Ids of words are
-remembered for that reason, up to a fixed number of words.
+No piece has a word's beginning or a line end inside it, nor a letter before most punctuation, so all
+paths meet there. Ids of words are remembered for that reason, up to a fixed number of words.
 
 A null or empty text has no ids. The mark U+2581 stands for a space and is decoded as one.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 
 import numpy as np
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED = 700_000
-_STRETCH = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+HEAD = 7  # words that begin with the same characters share the search up to there
+LETTERS = "A-Za-z\u00c0-\u024f"
 
 
 def load_vocabulary(path: str) -> dict:
@@ -47,6 +49,9 @@ class Encoder:
         self.pieces, self.scores, self.bytes = vocabulary["pieces"], vocabulary["scores"], vocabulary["bytes"]
         self.longest = max(map(len, self.pieces), default=1)
         self.names = {i: piece for piece, i in self.pieces.items()}
+        closing = "".join(sorted(set(string.punctuation) - {
+            pair[1] for piece in self.pieces for pair in re.findall(f"(?=([{LETTERS}][^{LETTERS}]))", piece)}))
+        self.stretches = re.compile(f"{MARK}*[{LETTERS}]++(?=[{re.escape(closing)}{MARK}\\n]|$)|{MARK}*[^{MARK}\n]+|{MARK}+|\n").findall
         self.backwards: dict = {}  # the pieces by their characters from the last to the first; "" leads to the id
         for piece, i in self.pieces.items():
             node = self.backwards
@@ -57,6 +62,7 @@ class Encoder:
         self.edges: dict[tuple[int, bool], list[int]] = {}
         self.apart: dict[tuple[int, int], bool] = {}
         self.words: dict[str, bytes] = {}
+        self.heads: dict[str, tuple[list[int], list[int]]] = {}
         self.text = [b""] * vocabulary["size"]
         for piece, i in self.pieces.items():
             self.text[i] = piece.replace(MARK, " ").encode()
@@ -120,8 +126,13 @@ class Encoder:
         """Ids of a stretch of text without line ends, with pointers for a few of its longest pieces at most."""
         ids: list[int] = []
         begin, last, done = [0], [-1], 0  # for each position from `done` on: where its last piece begins, and its id
+        head = text[:HEAD]
+        if head in self.heads:
+            begin, last = map(list, self.heads[head])
         apart, limit = self.apart, 4 * self.longest
-        for at in range(1, len(text) + 1):
+        for at in range(len(begin), len(text) + 1):
+            if at == HEAD + 1 and len(self.heads) < REMEMBERED // 4:
+                self.heads.setdefault(head, (begin[:], last[:]))
             node, start, ends = self.backwards, at - 1, []
             while start >= done and (node := node.get(text[start])):
                 if "" in node:
@@ -190,7 +201,7 @@ class Encoder:
         if not text:
             return b""
         known, word = self.words, self.word
-        return b"".join([known.get(part) or word(part) for part in _STRETCH.findall(MARK + text.replace(" ", MARK))])
+        return b"".join([known.get(part) or word(part) for part in self.stretches(MARK + text.replace(" ", MARK))])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for."""
