@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT
@@ -109,6 +109,25 @@ def store_goal_history(spark: SparkSession, location: str) -> DataFrame:
     return counted.withColumn("hit_rate", share.cast("double"))
 
 
+def collection_gaps(spark: SparkSession, location: str) -> DataFrame:
+    """Per active store, every stretch of collection weeks without a snapshot since its first one.
+
+    A collection week begins on Sunday at 22:00 UTC, when the weekly run starts; the
+    newest snapshot of all tells the last week.
+    """
+    t = Tables(spark, location)
+    first_run, week = 3 * 86_400 + 22 * 3_600, 7 * 86_400  # 1970-01-04 22:00 UTC was such a Sunday
+    number = F.floor((F.unix_seconds("collected_at") - first_run) / week)
+    last = t.snapshots.select(F.max(number)).scalar()
+    weeks = t.snapshots.select("store_id", number.alias("week")).distinct()
+    following = F.lead("week").over(Window.partitionBy("store_id").orderBy("week"))  # a store has few weeks
+    gaps = (weeks.join(t.stores.where("active").select("store_id"), "store_id", "left_semi")
+            .withColumn("next", following).withColumn("end", F.coalesce("next", last + 1)).where("end > week + 1"))
+    sunday = lambda n: F.date_add(F.lit("1970-01-04").cast("date"), (n * 7).cast("int"))
+    return gaps.select("store_id", sunday(F.col("week") + 1).alias("first_missed"), sunday(F.col("end") - 1).alias("last_missed"),
+                       (F.col("end") - F.col("week") - 1).alias("weeks_missed"), F.col("next").isNull().alias("still_open"))
+
+
 def channel_conversion_trend(spark: SparkSession, location: str) -> DataFrame:
     """Per channel family and week: contacts, sales, and sales in percent of contacts over all stores."""
     t = Tables(spark, location)
