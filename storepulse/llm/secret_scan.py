@@ -1,6 +1,7 @@
 """Leaked credentials in texts, with false alarms removed by a random forest.
 
-Every long word with a digit is a candidate. A random forest judges it by its length, how its
+Every long word with a digit is a candidate, and so are long words without one that follow the name of a
+credential in the same word or have the format of an issued key. A random forest judges it by its length, how its
 characters change class, how much of it is ordinary words, whether it looks like a path or address,
 and the words beside it. The forest is trained on labelled findings: pass your own, or let
 ``clear_findings`` label the candidates whose case is plain and leave the others to the forest.
@@ -29,6 +30,8 @@ PLAIN_NAMES = "phone|tel|fax|card|iban|isbn|order|invoice|commit|revision|checks
 # Formats that issuers reserve for credentials.
 ISSUED = "^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
 
+CANDIDATE = f"[0-9]|(?:AKIA|ASIA)[A-Z]{{16}}|(?i:{SECRET_NAMES})[=:]"
+
 # Ordinary words that identifiers, file names and placeholders are made of.
 DICTIONARY = (
     "about access account address admin after agent alpha archive array article audio author backup batch before beta "
@@ -56,14 +59,14 @@ DEPTH = 6
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """One row per long word with a digit: ``doc_id, word`` (its number from 0), ``value, name, after``.
+    """One row per candidate: ``doc_id, word`` (its number from 0), ``value, name, after``.
 
     ``name`` is what stands before the value: the two words before it and, as in ``password=...``, the
     beginning of its own word. Documents without candidates keep one row with nulls.
     """
     found = F.expr(f"""
         transform(filter(sequence(0, greatest(size(words) - 1, 0)),
-                         i -> length(words[i]) >= {SHORTEST} AND words[i] RLIKE '[0-9]'),
+                         i -> length(words[i]) >= {SHORTEST} AND words[i] RLIKE '{CANDIDATE}'),
                   i -> named_struct('word', i, 'raw', words[i], 'after', coalesce(get(words, i + 1), ''),
                                     'before', concat_ws(' ', get(words, i - 2), get(words, i - 1))))""")
     value = F.regexp_extract("at.raw", r"""^(?:[A-Za-z_.-]{1,40}[=:])?["'(<\[{]*(.*?)[^A-Za-z0-9+/=_-]*$""", 1)
@@ -110,7 +113,7 @@ def clear_findings(found: DataFrame) -> DataFrame:
     secret = F.col("value").rlike(ISSUED) | (
         (F.col("secret_name") == 1) & (F.col("assigned") == 1) & (F.col("class_changes") > 0.1)
         & (F.col("dictionary") < 0.3) & (F.col("address") == 0))
-    harmless = ((F.col("class_changes") == 0) | (F.col("address") == 1) | (F.col("dictionary") > 0.5)
+    harmless = (F.col("value").rlike("^[0-9]*$") | (F.col("address") == 1) | (F.col("dictionary") > 0.5)
                 | (F.size(F.array_distinct(F.split("value", ""))) < 6))
     return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where(F.col("label").isNotNull())
 
