@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from storepulse.config import DEFAULT, FamilyRules
 from storepulse.operators import extract as ex
 from storepulse.operators.captures import backfill_totals, family_contacts
-from storepulse.operators.markup import extract_cards
+from storepulse.operators.markup import page_cards
 from storepulse.sources.tables import CONTACT_ENTRY, MONEY, SALES_ENTRY
 
 KEY = ex.KEY
@@ -25,20 +25,20 @@ def assemble_captures(pages: DataFrame, chart_data: DataFrame, tooltips: DataFra
     Google, Meta and group contacts are summed from the contact channels. A capture
     whose page was not landed carries an error and is set aside by the ingest.
     """
-    # A page landed twice counts once.
-    pages = pages.groupBy(*KEY).agg(F.min("html").alias("html"))
+    # Totals are read in each page's own row, so only they are shuffled. A page landed twice counts once.
+    first = lambda kind: F.get(F.filter("_cards", lambda c: ex.badge_kinds(c["value"], c["label"])[kind]), F.lit(0))["value"]
+    read = pages.select(*KEY, F.xxhash64("html").alias("_copy"), ex.page_revenue(F.col("html")).alias("revenue"),
+                        page_cards(F.col("html")).alias("_cards"))
+    totals = (read.groupBy(*KEY).agg(F.min(F.struct("_copy", "revenue", first(0).alias("sales"), first(1).alias("contacts"))).alias("_t"))
+              .select(*KEY, "_t.revenue", "_t.sales", "_t.contacts", F.lit(True).alias("_page")))
     keys = (pages.select(*KEY).unionByName(chart_data.select(*KEY)).unionByName(tooltips.select(*KEY))
             .unionByName(payloads.select(*KEY)).distinct())
-    revenue = ex.extract_revenue(pages)
-    badges = ex.pick_badges(pages, extract_cards(pages))
     chosen = ex.prefer_source(chart_data, tooltips, payloads)
     contacts = (chosen.where(F.col("kind") == "contacts").groupBy(*KEY)
                 .agg(F.array_sort(F.collect_list(F.struct("position", "label", "contacts"))).alias("_c")))
     sales = (chosen.where(F.col("kind") == "sales").groupBy(*KEY)
              .agg(F.array_sort(F.collect_list(F.struct("position", "label", "sales", "revenue"))).alias("_s")))
-    has_page = pages.select(*KEY).distinct().withColumn("_page", F.lit(True))
-    rows = (keys.join(has_page, KEY, "left").join(revenue, KEY, "left").join(badges, KEY, "left")
-            .join(contacts, KEY, "left").join(sales, KEY, "left"))
+    rows = (keys.join(totals, KEY, "left").join(contacts, KEY, "left").join(sales, KEY, "left"))
     zero = F.lit(0).cast("bigint")
     run = F.to_date("collected_at")
     contact_list = F.coalesce(

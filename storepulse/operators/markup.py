@@ -12,7 +12,7 @@ import re
 from html.parser import HTMLParser
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,11 +151,10 @@ def extract_badges(pages: DataFrame) -> DataFrame:
             .select(*KEY, "b.position", "b.value", "b.label"))
 
 
-def extract_cards(pages: DataFrame) -> DataFrame:
-    """The badges of each page; one whose label is a mere number is labelled by the text of its card."""
-    own_number = F.col("b.label").rlike("^[0-9]+$")
-    return (pages.select(*KEY, F.explode(_badges_udf(F.col("html"))).alias("b"))
-            .select(*KEY, "b.position", "b.value", F.when(own_number, F.col("b.card")).otherwise(F.col("b.label")).alias("label")))
+def page_cards(html: Column) -> Column:
+    """The badges of a page as an array; one whose label is a mere number is labelled by the text of its card."""
+    return F.transform(_badges_udf(html), lambda b: F.struct(
+        b["value"].alias("value"), F.when(b["label"].rlike("^[0-9]+$"), b["card"]).otherwise(b["label"]).alias("label")))
 
 
 def _is_number(x: object) -> bool:
