@@ -1,7 +1,7 @@
 """Near-equal embeddings, found through a pivot-permutation index.
 
 A sample of vectors serves as pivots. Each vector is described by its nearest pivots in order, and
-enters the inverted lists of all pairs of them. Vectors that share at least two pivots so meet in a
+enters the inverted lists of all pairs of them. Vectors that share at least two pivots (or the only one) so meet in a
 list, where their exact cosine decides. The number of shared pivots below the list's own tells which
 of the lists that two vectors have in common counts them, so each pair counts once.
 
@@ -39,7 +39,9 @@ def _unit(vectors: pa.Array, size: int) -> np.ndarray:
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     """About ``count`` vectors chosen by hash, without those close to another one.
 
-    Pivots inside one cluster of copies would say little about where a vector lies.
+    Pivots inside one cluster of copies would say little about where a vector lies. Where all vectors point
+    roughly the same way few pivots are left, even one. Their lists then hold most vectors, which all are
+    compared: closer pivots would make shorter lists, but near-equal vectors would often miss each other.
     """
     rows = vectors.select("embedding").orderBy(F.xxhash64("embedding"), "vec_id").limit(count).toArrow()["embedding"]
     if not len(rows):
@@ -83,7 +85,7 @@ def _compare(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     has[np.repeat(np.arange(len(ids)), pivots.shape[1]), column.ravel()] = 1
     has = has[:, present <= last]
     a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    linked = (unit[a] @ unit[b].T >= SIMILAR) & (has[a] @ has[b].T == 2)
+    linked = (unit[a] @ unit[b].T >= SIMILAR) & (has[a] @ has[b].T == min(2, pivots.shape[1]))
     if low == high:
         np.fill_diagonal(linked, False)
     links = np.zeros(len(ids), dtype=np.int64)

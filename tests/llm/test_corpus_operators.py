@@ -107,6 +107,17 @@ def test_vector_links_against_brute_force(spark):
     assert vector_links.link_report(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [2, 200])
+def test_vectors_that_all_point_the_same_way(spark, count):
+    rng = np.random.default_rng(9)
+    vectors = rng.normal(size=(count, 16)) * (0.07 if count > 2 else 0.01) + np.eye(16)[0]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in vector_links.link_report(frame).collect()}
+    assert (unit @ unit.T).min() > 0.8 and found == {i: int(near[i].sum()) - 1 for i in range(count)}
+
+
 def test_source_mix_meets_its_targets(spark):
     rng = random.Random(8)
     sources = [rng.choice(["a", "b", "b", "b", "b", "c", None]) for _ in range(3_000)]
