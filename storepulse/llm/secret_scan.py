@@ -1,7 +1,8 @@
 """Leaked credentials in texts, with false alarms removed by a random forest.
 
-Every long word with a digit is a candidate, and so are long words without one that follow the name of a
-credential in the same word or have the format of an issued key. A random forest judges it by its length, how its
+Every long value with a digit is a candidate, and so is any value that follows the name of a credential or has
+the format of an issued key. A word may hold several: JSON without spaces, lists and addresses are taken apart
+into their keys, assigned values and passwords. A random forest judges it by its length, how its
 characters change class, how much of it is ordinary words, whether it looks like a path or address,
 and the words beside it. The forest is trained on labelled findings: pass your own, or let
 ``clear_findings`` label the candidates whose case is plain and leave the others to the forest.
@@ -28,9 +29,23 @@ SECRET_NAMES = "token|secret|passw(?:or)?d|passwd|pwd|api[_-]?key|access[_-]?key
 PLAIN_NAMES = "phone|tel|fax|card|iban|isbn|order|invoice|commit|revision|checksum|sha(?:1|256)|md5|uuid|version|build"
 
 # Formats that issuers reserve for credentials.
-ISSUED = "^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
+KEY = "(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})"
+ISSUED = f"^{KEY}$"
 
-CANDIDATE = f"[0-9]|(?:AKIA|ASIA)[A-Z]{{16}}|(?i:{SECRET_NAMES})[=:]"
+# Such a key anywhere in a word, also behind an escaped character as in %3D or \\n.
+KEY_INSIDE = rf"(?:(?<![A-Za-z0-9_])|(?<=%[0-9A-Fa-f]{{2}})|(?<=\\[nrt])){KEY}(?![A-Za-z0-9_])"
+
+# A name with the sign that assigns a value to it, at the beginning of a word or part; \x22 and \x27 are quotes.
+OWN_NAME = r"^([A-Za-z0-9_.-]{1,40}\\?[\x22\x27]?[=:])"
+
+# Words that hold more than one value: JSON, addresses, and assignments in a row.
+COMPOUND = r"[\x22\x27][=:]|://|[?&;,][A-Za-z0-9_.-]{1,40}="
+ADDRESS_PASSWORD = r"://[^/:@]*:([^/\x22\x27]+)@"
+ASSIGNED = (r"[A-Za-z0-9_.-]{1,40}\\?[\x22\x27]?[=:]"
+            r"(?:\\?\x22[^\x22]+|\\?\x27[^\x27]+|[^\x22\x27&;,@/\[{\\][^\x22\x27&;,@}\]]*)")
+
+# What is left of a word or part without its name, opening quotes and brackets, and closing punctuation.
+VALUE = OWN_NAME.replace("^(", "^(?:") + r"?\\?[\x22\x27(<\[{]*(.*?)[^A-Za-z0-9+/=_-]*$"
 
 # Ordinary words that identifiers, file names and placeholders are made of.
 DICTIONARY = (
@@ -50,7 +65,7 @@ DICTIONARY = (
     "week width window word work world year your").split()
 
 FEATURES = ("length", "class_changes", "case_changes", "digits", "variety", "dictionary", "hexadecimal", "address",
-            "path", "assigned", "secret_name", "plain_name")
+            "path", "assigned", "secret_name", "plain_name", "issued")
 
 # Bounds of the fitting work; every candidate is judged whatever they are.
 TRAINING_FINDINGS = 20_000
@@ -64,15 +79,29 @@ def candidates(documents: DataFrame) -> DataFrame:
     ``name`` is what stands before the value: the two words before it and, as in ``password=...``, the
     beginning of its own word. Documents without candidates keep one row with nulls.
     """
+    # A key is cut out before the rest of its word is looked at, so it counts once.
+    rest = f"regexp_replace(words[i], r'{KEY_INSIDE}', '')"
+    keys = f"transform(regexp_extract_all(words[i], r'{KEY_INSIDE}', 0), k -> concat(regexp_extract(words[i], r'{OWN_NAME}', 1), k))"
+    named = "(coalesce(get(named, i - 1), false) OR coalesce(get(named, i - 2), false))"
+    long = f"length(p) >= {SHORTEST} AND p RLIKE '[0-9]'"
+    wanted = f"""p -> regexp_extract(p, r'{VALUE}', 1) <> '' AND ({long} OR {named}
+                 OR regexp_extract(p, r'{OWN_NAME}', 1) RLIKE '(?i:{SECRET_NAMES})')"""
+    inside = f"""filter(concat(transform(regexp_extract_all({rest}, r'{ADDRESS_PASSWORD}', 1), p -> concat('password:', p)),
+                               regexp_extract_all(regexp_replace({rest}, r'{ADDRESS_PASSWORD}', '://'), r'{ASSIGNED}', 0)), {wanted})"""
+    whole = f"filter(IF({named} OR {rest} RLIKE r'{OWN_NAME}', array({rest}), split({rest}, '[,;|]')), {wanted})"
+    parts = f"""concat({keys}, CASE WHEN NOT {rest} RLIKE r'{COMPOUND}' THEN {whole} WHEN size({inside}) > 0 THEN {inside}
+                WHEN size({keys}) > 0 THEN array() ELSE filter(array({rest}), {wanted}) END)"""
     found = F.expr(f"""
-        transform(filter(sequence(0, greatest(size(words) - 1, 0)),
-                         i -> length(words[i]) >= {SHORTEST} AND words[i] RLIKE '{CANDIDATE}'),
-                  i -> named_struct('word', i, 'raw', words[i], 'after', coalesce(get(words, i + 1), ''),
-                                    'before', concat_ws(' ', get(words, i - 2), get(words, i - 1))))""")
-    value = F.regexp_extract("at.raw", r"""^(?:[A-Za-z_.-]{1,40}[=:])?["'(<\[{]*(.*?)[^A-Za-z0-9+/=_-]*$""", 1)
-    own_name = F.regexp_extract("at.raw", r"^([A-Za-z_.-]{1,40}[=:])", 1)
+        flatten(transform(filter(sequence(0, greatest(size(words) - 1, 0)),
+                                 i -> {named} OR named[i] OR length(words[i]) >= {SHORTEST}
+                                      AND (words[i] RLIKE '[0-9]' OR words[i] RLIKE r'{KEY}|://')),
+                i -> transform({parts}, p -> named_struct(
+                    'word', i, 'raw', p, 'after', coalesce(get(words, i + 1), ''),
+                    'before', concat_ws(' ', get(words, i - 2), get(words, i - 1))))))""")
+    value, own_name = F.regexp_extract("at.raw", VALUE, 1), F.regexp_extract("at.raw", OWN_NAME, 1)
     return (documents.where(F.col("doc_id").isNotNull())
             .select("doc_id", F.split(F.coalesce("text", F.lit("")), WHITE_SPACE).alias("words"))
+            .withColumn("named", F.transform("words", lambda word: word.rlike(f"(?i:{SECRET_NAMES})")))
             .select("doc_id", F.explode_outer(found).alias("at"))
             .select("doc_id", "at.word", value.alias("value"),
                     F.trim(F.lower(F.concat_ws(" ", "at.before", own_name))).alias("name"), F.lower("at.after").alias("after")))
@@ -96,9 +125,10 @@ def with_features(found: DataFrame) -> DataFrame:
         "variety": F.size(F.array_distinct(F.split(value, ""))) / F.least(length, F.lit(64)),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")) / length,
         "hexadecimal": flag(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")),
-        "address": flag(value.rlike("@|://|[.][a-z]{2,}")),
+        "address": flag(value.rlike("@[^@]*[.]|://|[.][a-z]{2,}")),
         "path": _share("[/.]", value),
         "assigned": flag(name.rlike("[=:]$")),
+        "issued": flag(value.rlike(ISSUED)),
         "secret_name": flag(name.rlike(SECRET_NAMES)),
         "plain_name": flag(name.rlike(PLAIN_NAMES) | after.rlike(PLAIN_NAMES)),
     })
@@ -108,13 +138,16 @@ def clear_findings(found: DataFrame) -> DataFrame:
     """Candidates whose case is plain, with ``label`` 1 for a secret and 0 for a false alarm.
 
     Secrets: formats that issuers reserve, and mixed values assigned to the name of a credential.
-    False alarms: mere numbers, addresses, and values made of ordinary words or of few characters.
+    False alarms: mere numbers, addresses, values made of ordinary words or of few characters, and words in
+    letters of one case, unless they are long and assigned to a name.
     """
-    secret = F.col("value").rlike(ISSUED) | (
-        (F.col("secret_name") == 1) & (F.col("assigned") == 1) & (F.col("class_changes") > 0.1)
+    letters = (F.col("case_changes") > 0.1) & (F.col("length") >= 16) & ~F.col("value").rlike("^[a-z]*(?:[A-Z]{1,3}[a-z]+)*$")
+    secret = (F.col("issued") == 1) | (
+        (F.col("secret_name") == 1) & (F.col("assigned") == 1) & ((F.col("class_changes") > 0.1) | letters)
         & (F.col("dictionary") < 0.3) & (F.col("address") == 0))
     harmless = (F.col("value").rlike("^[0-9]*$") | (F.col("address") == 1) | (F.col("dictionary") > 0.5)
-                | (F.size(F.array_distinct(F.split("value", ""))) < 6))
+                | (F.size(F.array_distinct(F.split("value", ""))) < 6)
+                | ((F.col("assigned") == 0) | (F.col("length") < 16)) & F.col("value").rlike("^(?:[A-Z]?[^A-Z0-9]+|[^a-z0-9]+)$"))
     return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where(F.col("label").isNotNull())
 
 
@@ -162,7 +195,12 @@ def redact(documents: DataFrame, scanned: DataFrame) -> DataFrame:
     """The documents with every secret found in their text replaced by ``MASK``."""
     secrets = scanned.where(F.size("secrets") > 0).select(
         F.col("doc_id").alias("_of"), F.transform("secrets", lambda s: s["value"]).alias("_values"))
-    masked = F.aggregate(F.array_distinct("_values"), F.col("text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
+    # Longer values first, as they may hold shorter ones. A short one is masked only where it stands by itself.
+    longest = F.expr("array_sort(array_distinct(_values), (a, b) -> length(b) - length(a))")
+    alone = lambda value: F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), value, F.lit(r"\E(?![A-Za-z0-9])"))
+    masked = F.aggregate(longest, F.col("text"), lambda text, value: F.when(
+        (F.length(value) < SHORTEST) & ~F.contains(value, F.lit(r"\E")), F.regexp_replace(text, alone(value), F.lit(MASK)))
+        .otherwise(F.replace(text, value, F.lit(MASK))))
     return (documents.join(secrets, F.col("doc_id") == F.col("_of"), "left")
             .withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(masked))
             .select(*documents.columns))
