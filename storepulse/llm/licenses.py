@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by",
                 "mit license": "mit"}
 
-# One of these is in every statement that a rule can find.
-GATES = ("licen", "cc by", "cc0", "public domain", "creative commons", "gpl", "all rights reserved", "copyright")
+# One of these is in every statement that a rule can find, except in "released under MIT" and its like.
+GATES = ("licen", "cc by", "cc0", "public domain", "creative commons", "gpl", "all rights reserved", "copyright",
+         "apache", "bsd", " mpl ", " epl ")
 
 # Label, keyword, and how the license is named in lower-cased words. Versions follow the name.
 LICENSES = [
@@ -27,12 +28,21 @@ LICENSES = [
     ("lgpl", "library", "gnu library general public license"),
     ("gfdl", "free documentation", "gnu free documentation license"),
     ("gpl", "general public", "gnu general public license"),
-    ("gpl", "gnu gpl", "gnu gpl"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("gpl", "gplv", "(?:gnu )?gplv[1-3](?: 0)?"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("lgpl", "lgplv", "(?:gnu )?lgplv[23](?: [01])?"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("agpl", "agplv", "(?:gnu )?agplv[13](?: 0)?"),
     ("apache", "apache", "apache (?:software )?license"),
+    ("apache", "apache", "apache(?: version)? v?2 0"),
     ("mit", "mit", "(?:mit|expat) licen[cs]e"),
     ("bsd-4-clause", "bsd", "(?:original|old|4 clause) bsd licen[cs]e"),
     ("bsd-3-clause", "bsd", "(?:new|modified|revised|3 clause) bsd licen[cs]e"),
     ("bsd-2-clause", "bsd", "(?:simplified|freebsd|2 clause) bsd licen[cs]e"),
+    ("bsd-4-clause", "bsd", "(?:bsd (?:4|four) clause(?: licen[cs]e)?|(?:4|four) clause bsd)"),
+    ("bsd-3-clause", "bsd", "(?:bsd (?:3|three) clause(?: licen[cs]e)?|(?:3|three) clause bsd)"),
+    ("bsd-2-clause", "bsd", "(?:bsd (?:2|two) clause(?: licen[cs]e)?|(?:2|two) clause bsd)"),
     ("bsd", "bsd", "bsd (?:style )?licen[cs]e"),
     ("isc", "isc", "isc licen[cs]e"),
     ("mpl", "mozilla", "mozilla public licen[cs]e"),
@@ -84,6 +94,27 @@ LICENSES = [
     ("proprietary", "all rights reserved", "all rights reserved"),
 ]
 
+# SPDX identifiers in lower-cased words, by label.
+IDENTIFIERS = {
+    "agpl": "agpl [13] 0(?: only| or later)?", "lgpl": "lgpl [23] [01](?: only| or later)?",
+    "gpl": "gpl [1-3] 0(?: only| or later)?", "gfdl": "gfdl 1 [1-3](?: only| or later)?", "apache": "apache [12] [01]",
+    "mit": "mit(?: 0)?", "bsd-4-clause": "bsd 4 clause", "bsd-3-clause": "bsd 3 clause", "bsd-2-clause": "bsd 2 clause",
+    "0bsd": "0bsd", "isc": "isc", "mpl": "mpl [12] [01]", "epl": "epl [12] 0", "cddl": "cddl 1 [01]", "cpl": "cpl 1 0",
+    "ipl": "ipl 1 0", "eupl": "eupl 1 [0-2]", "cecill": "cecill(?: [12] [01]| b| c)?", "artistic": "artistic [12] 0",
+    "psf": "(?:psf|python) 2 0", "ruby": "ruby", "php": "php 3 01?", "openssl": "openssl", "zlib": "zlib",
+    "libpng": "libpng(?: 2 0)?", "boost": "bsl 1 0", "unlicense": "unlicense", "wtfpl": "wtfpl", "postgresql": "postgresql",
+    "ncsa": "ncsa", "ms-pl": "ms pl", "ms-rl": "ms rl", "ofl": "ofl 1 [01]", "osl": "osl [1-3] [01]", "afl": "afl [1-3] [0-2]",
+    "odbl": "odbl 1 0", "odc-by": "odc by 1 0", "pddl": "pddl 1 0", "sspl": "sspl 1 0", "busl": "busl 1 1",
+    "elastic": "elastic 2 0", "cc0": "cc0 1 0", "cc-by": "cc by [1-4] [05]", "cc-by-sa": "cc by sa [1-4] [05]",
+    "cc-by-nd": "cc by nd [1-4] [05]", "cc-by-nc": "cc by nc [1-4] [05]", "cc-by-nc-sa": "cc by nc sa [1-4] [05]",
+    "cc-by-nc-nd": "cc by nc nd [1-4] [05]"}
+
+# These also name software, so they count only where an SPDX line has them.
+AMBIGUOUS = {"psf", "ruby", "php", "openssl", "zlib", "libpng", "postgresql", "elastic"}
+
+# Identifiers that say enough without any words before them.
+UNMISTAKABLE = {"mpl", "epl", "gpl", "lgpl", "agpl"}
+
 # Ways to state a license, the strongest first: rank, what stands before the name, what follows it.
 GRANT = "(?:licen[cs]ed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms of the )?"
 VERSION = "(?: international| unported| generic)?(?: licen[cs]e)?(?: version| v)? v?([0-9]+(?: [0-9]+)?)"
@@ -98,6 +129,16 @@ def rules() -> list[tuple[int, str, str, str]]:
     """Every (rank, label, keyword, pattern), the ones that win first."""
     made = [(rank, label, keyword, f" {before}{name}{after}(?= )")
             for rank, before, after in STATEMENTS for label, keyword, name in LICENSES]
+    listed = "|".join(IDENTIFIERS.values())
+    for label, name in IDENTIFIERS.items():
+        # The second identifier of "MIT OR Apache-2.0" has the first one before it.
+        made += [(1, label, "spdx", f" spdx licen[cs]e identifier {name}(?= )"),
+                 (1, label, "spdx", f" (?:{listed}) (?:or|and) {name}(?= )")]
+        if label not in AMBIGUOUS:
+            made.append((2, label, "licen", f" (?:{GRANT}|licen[cs]e ){name}(?= )"))
+            made.append((2, label, " under ", f" {GRANT}{name}(?= )"))
+        if label in UNMISTAKABLE:
+            made.append((3, label, label, f" {name}(?= )"))
     return made + [(5, "other", "licen", f" {GRANT}(?:an?|this|the following) (?:[a-z]+ ){{0,3}}licen[cs]e(?= )")]
 
 
@@ -113,7 +154,7 @@ aggregate(
   zip_with(regexp_extract_all(passage, r.pattern, 0), split(passage, r.pattern, -1), (hit, skipped) -> named_struct(
     'hit', CAST(length(hit) - length(replace(hit, ' ', '')) AS BIGINT),
     'skipped', CAST(length(skipped) - length(replace(skipped, ' ', '')) AS BIGINT),
-    'version', regexp_extract(hit, ' ([0-9]+(?: [0-9]+)?)$', 1))),
+    'version', regexp_extract(hit, ' (?:[a-z]*v)?([0-9]+(?: [0-9]+)?)(?: only| or later)?$', 1))),
   named_struct('at', 0L, 'found',
     CAST(array() AS ARRAY<STRUCT<first: BIGINT, after: BIGINT, rank: INT, label: STRING, version: STRING>>)),
   (s, x) -> IF(x.hit IS NULL, s, named_struct('at', s.at + x.skipped + x.hit, 'found', concat(s.found, array(
@@ -150,6 +191,8 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     gated = F.lit(False)
     for gate in GATES:
         gated = gated | F.contains(F.col("passage"), F.lit(gate))
+    named = "|".join(name for label, name in IDENTIFIERS.items() if label not in AMBIGUOUS)
+    gated = gated | F.col("passage").rlike(f" under (?:the )?(?:terms of the )?(?:{named}) ")
     return (documents.where(F.col("doc_id").isNotNull())
             .select("doc_id", F.concat(F.lit(" "), words, F.lit(" ")).alias("passage"))
             .select("doc_id", "passage", gated.alias("gated"), F.when(F.col("passage") == "  ", 0).otherwise(
