@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.llm.repeated_rows import one_row_each
 from storepulse.llm.stage_tables import keep
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -139,7 +140,8 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
 
 
 def take(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
-    """The documents of the mix, each as often as it is taken."""
+    """The documents of the mix, each as often as it is taken; rows of the same id count as one document."""
+    documents = one_row_each(documents)
     times = mix(documents, weights, share).where("times > 0").select(F.col("doc_id").alias("_id"), "times")
     return (documents.join(times, F.col("doc_id") == F.col("_id"))
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*documents.columns))

@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from storepulse.llm.byte_text import blocks, mixed, run_hashes, word_hashes
 from storepulse.llm.components import connected
+from storepulse.llm.repeated_rows import one_row_each
 from storepulse.llm.stage_tables import keep
 
 SHINGLE_WORDS = 5
@@ -162,7 +163,8 @@ def group_copies(documents: DataFrame) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """The documents without all but the first of each group of near copies."""
+    """The documents without all but the first of each group of near copies; rows of the same id count as one."""
+    documents = one_row_each(documents)
     copies = group_copies(documents).where("doc_id <> group_id").select("doc_id")
     return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
 

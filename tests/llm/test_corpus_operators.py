@@ -64,6 +64,14 @@ def test_near_copies_equal_all_pairs(spark):
     assert kept.columns == documents(spark, []).columns and kept.count() == len(set(found.values()))
 
 
+def test_rows_of_the_same_id_count_as_one_document(spark):
+    frame = documents(spark, [f"text number {i} " * 9 for i in range(40)])
+    landed = frame.union(frame.where("doc_id = 3")).union(frame.where("doc_id = 3").withColumn("text", F.lit("zzz")))
+    kept = near_duplicates.drop_copies(landed).collect()
+    assert sorted(kept) == sorted(near_duplicates.drop_copies(frame).collect())
+    assert sorted(mixing.take(landed).collect()) == sorted(mixing.take(frame).collect())
+
+
 def test_repeated_passages_equal_all_windows(spark):
     rng = random.Random(6)
     words = lambda n: [str(rng.randrange(10_000)) for _ in range(n)]
