@@ -29,7 +29,7 @@ CONFIRMED_TEXTS = 3_000     # about as many confirmed and unlabelled texts, chos
 UNLABELLED_TEXTS = 12_000
 CLEAR_DIFFERENCE = 5.0      # in standard deviations of the difference between two shares
 LIFT = 2.5                  # and so many times as common among confirmed texts
-SUPPORT = 0.025             # and in such a share of them, which the words of one copied text don't reach
+SUPPORT = 5                 # and in so many different ones of them; copies of a text count once
 STEPS, BATCH, RATE = 1_500, 1_024, 0.03
 
 
@@ -63,19 +63,26 @@ def _sample(texts: DataFrame, ids: DataFrame, size: int, limit: int) -> tuple[np
     return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
 
 
+def _different(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, int]:
+    """How many texts have each word, and how many texts there are, where texts of the same words count once."""
+    texts = {words[a:b].tobytes(): (a, b) for a, b in zip(starts[:-1], starts[1:])}
+    found = np.concatenate([np.zeros(0, dtype=np.int64), *(words[a:b] for a, b in texts.values())])
+    return np.bincount(found, minlength=1 << HASH_BITS), max(1, len(texts))
+
+
 def fit(confirmed: tuple[np.ndarray, np.ndarray], unlabelled: tuple[np.ndarray, np.ndarray], prior: float,
         seed: int = 5) -> tuple[np.ndarray, np.ndarray, float]:
     """Words that take part, their weights, and the constant term."""
-    n = [max(1, len(starts) - 1) for _, starts in (confirmed, unlabelled)]
-    shares = [np.bincount(words, minlength=1 << HASH_BITS) / size for (words, _), size in zip((confirmed, unlabelled), n)]
+    counts, n = zip(*(_different(*texts) for texts in (confirmed, unlabelled)))
+    shares = [count / size for count, size in zip(counts, n)]
     both = (shares[0] * n[0] + shares[1] * n[1]) / sum(n)
     spread = np.sqrt(np.maximum(both * (1 - both), 1e-12) * (1 / n[0] + 1 / n[1]))
     kept = np.flatnonzero((shares[0] - shares[1] > CLEAR_DIFFERENCE * spread) & (shares[0] > LIFT * shares[1])
-                          & (shares[0] > SUPPORT))
+                          & (counts[0] >= SUPPORT))
 
     def table(words, starts):
         """Which kept words each text has, as a dense matrix, with a constant 1 in the last column."""
-        out = np.zeros((len(starts) - 1, len(kept) + 1))
+        out = np.zeros((len(starts) - 1, len(kept) + 1), dtype=np.float32)
         out[:, -1] = 1
         at = np.searchsorted(kept, words)
         hit = np.flatnonzero(kept[np.minimum(at, len(kept) - 1)] == words) if len(kept) else []
