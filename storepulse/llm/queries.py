@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.llm import (fingerprints, languages, licenses, mixing, near_duplicates, repeated_passages, secret_scan,
-                            tokenizing, toxicity, vector_links)
+from storepulse.llm import (decontamination, fingerprints, languages, licenses, mixing, near_duplicates,
+                            repeated_passages, secret_scan, token_alignment, tokenizing, toxicity, vector_links)
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -60,3 +60,13 @@ def token_ids(spark: SparkSession, location: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, location: str) -> DataFrame:
     """The fingerprint of each document, and how alike it is to an edited copy and to its neighbour."""
     return fingerprints.edited_likeness(_table(spark, location, "documents"))
+
+
+def benchmark_text(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document stands in benchmark items."""
+    return decontamination.contamination_report(_table(spark, location, "documents"), _table(spark, location, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers stand to each other in each document."""
+    return token_alignment.alignment_report(_table(spark, location, "documents"))
