@@ -5,10 +5,8 @@ of a text gives a fragment: the tokens before the first such place, the closed g
 last one. Neighbours are joined by grouping what is open between them, with the same result in any order, so very
 long texts are cut into parts of about ``PART`` characters, read by different tasks, and put together in a tree.
 
-Both tokenizers start a new token where white space follows something else. The stretches between such places
-are small fragments without open ends, and are remembered. This needs a byte-level BPE model whose words begin with
-white space, and a SentencePiece BPE model without white space behind other characters in a piece; other models of
-the second kind are refused.
+The first tokenizer is a byte-level BPE model whose ids follow the order of its merges; the second is a SentencePiece
+BPE model without line ends inside its pieces. Others are refused.
 
 Texts are read with a space before them, as SentencePiece does. Texts that are null or empty, or that either tokenizer
 doesn't give back byte for byte, have no tokens. Each row counts as a document, also where ids repeat or are null.
@@ -16,12 +14,13 @@ doesn't give back byte for byte, have no tokens. Each row counts as a document,
 
 from __future__ import annotations
 
+import json
 import os
-import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -35,11 +34,10 @@ from storepulse.llm.stage_tables import keep
 BYTE_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 PART = 1 << 16
 JOINED = 16                  # neighbours that one task puts together
-REMEMBERED = 150_000
 FREQUENT = 500_000           # pairs in at least this share of all documents' pairs are looked up without a shuffle
-BREAK = "\t-\f \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # white space but carriage returns, which pieces hold
-SPACE = f"{BREAK}\r"
-STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:\r[{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
+WIDE = 4096                  # links from which on a group's equal ids are counted before they are paired
+# How byte-level models divide texts before merging.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENS = "n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<long>"
 FRAGMENT = f"row long, doc_id long, part int, exact boolean, ahead long, closed boolean, open array<array<int>>, {TOKENS}"
 
@@ -49,25 +47,32 @@ class TokenizerPair:
 
     def __init__(self, byte_model: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.a = Tokenizer.from_str(byte_model)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=piece_model)
+        model = json.loads(byte_model)["model"]
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
         # The characters that byte-level models write for bytes: printable ones as they are, the others from U+0100 on.
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
-        names = {i: name for name, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.a_bytes = [bytes(byte_of[c] for c in names.get(i, "")) for i in range(max(names) + 1)]
+        merges = [merge if isinstance(merge, str) else " ".join(merge) for merge in model["merges"]]
+        ranks = {bytes(byte_of[c] for c in name): i for name, i in model["vocab"].items() if all(c in byte_of for c in name)
+                 and i < 256 + len(merges)}
+        if any(model["vocab"][merge.replace(" ", "")] != 256 + i for i, merge in enumerate(merges)):
+            raise ValueError("the byte-level model's ids don't follow the order of its merges")
+        self.a = Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
+        self.b = SentencePieceProcessor(model_proto=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(pieces)]
         texts = [piece.replace("▁", " ") for i, piece in enumerate(pieces) if not self.b.is_byte(i)]
-        if any(re.search(f"[^{SPACE}][{BREAK}]|.\n|\n.", text) for text in texts) or len(self.b.encode("\n")) != 2:
-            raise ValueError("pieces with white space behind other characters can't be aligned by stretches")
+        if any("\n" in text for text in texts) or len(self.b.encode("\n")) != 2:
+            raise ValueError("a SentencePiece model with line ends inside its pieces can't read parts of texts")
         self.neighbours = {text[i:i + 2] for text in texts for i in range(len(text) - 1)}
-        self.stretches: dict[str, tuple] = {}
+        self.a_sizes, self.b_sizes = (np.array([len(token) for token in side]) for side in (self.a_bytes, self.b_bytes))
+        numbers = [b"%d" % i for i in range(max(len(self.a_bytes), len(self.b_bytes)))]
+        self.digits = np.array(numbers).view(np.uint8).reshape(len(numbers), -1)
 
     def encode_b(self, texts: list[str]) -> list[list[int]]:
         """Ids as in the middle of a text: behind a line end, which no piece goes across."""
@@ -75,7 +80,7 @@ class TokenizerPair:
 
     def fragment(self, a_text: str, b_text: str, ahead: int = 0) -> Fragment:
         """The fragment of a part whose B tokens begin ``ahead`` bytes behind its A tokens."""
-        a, b = self.a.encode(a_text, add_special_tokens=False).ids, self.encode_b([b_text])[0]
+        a, b = self.a.encode_ordinary(a_text), self.encode_b([b_text])[0]
         groups, rest = self.groups(a, b, ahead)
         exact = self.gives_back(a_text, b_text, a, b)
         return Fragment.of(groups, rest, len(self.b_bytes), ahead, exact)
@@ -116,18 +121,53 @@ class TokenizerPair:
                 a_first, b_first = i, j
         return groups, (a[a_first:], b[b_first:])
 
-    def learn(self, texts: list[str]) -> list[tuple]:
-        """For each stretch: A tokens, B tokens, groups, whether it is not given back, the groups' ids, pairs and their times."""
-        if len(self.stretches) > REMEMBERED:
-            self.stretches.clear()
-        new = [text for text in texts if text not in self.stretches]
-        both = zip(new, self.a.encode_batch(new, add_special_tokens=False), self.encode_b(new))
-        for text, a, b in both:
-            a = a.ids
-            found = Groups.of(self.groups(a, b)[0], len(self.b_bytes))
-            self.stretches[text] = (len(a), len(b), found.n_groups, not self.gives_back(text, text, a, b), found.text,
-                                    list(found.links), list(found.links.values()))
-        return [self.stretches[text] for text in texts]
+    def align(self, texts: list[str]) -> list:
+        """Columns of ``TOKENS`` for texts that are read whole, all at once."""
+        a, b = [self.a.encode_ordinary(" " + text) if text else [] for text in texts], self.b.encode(texts, num_threads=1)
+        for at, text in enumerate(texts):
+            if not (text and self.gives_back(" " + text, " " + text, a[at], b[at])):
+                a[at] = b[at] = []
+        (a, a_text), (b, b_text) = _flat(a), _flat(b)
+        a_end, b_end = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_ends, b_ends = (np.zeros(a_end[-1] + 1 if len(a) else 1, dtype=bool) for _ in range(2))
+        a_ends[a_end] = b_ends[b_end] = True
+        a_last, b_last = b_ends[a_end], a_ends[b_end]  # tokens that end a group
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        groups = int(a_last.sum())
+        a_count, b_count = np.bincount(a_group, minlength=groups), np.bincount(b_group, minlength=groups)
+        a_before, b_before = np.cumsum(a_count) - a_count, np.cumsum(b_count) - b_count
+
+        # Each A token beside each B token of its group; of wide groups only distinct ids with their counts.
+        wide = a_count * b_count > WIDE
+        times = np.where(wide, 0, b_count)[a_group]
+        other = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(b_before[a_group], times)
+        pairs, owner = np.repeat(a, times) * len(self.b_bytes) + b[other], np.repeat(a_text, times)
+        weight = np.ones(len(pairs), dtype=np.int64)
+        for group in np.flatnonzero(wide):
+            first, second = a_before[group], b_before[group]
+            links = Groups.of([(a[first:first + a_count[group]].tolist(), b[second:second + b_count[group]].tolist())],
+                              len(self.b_bytes)).links
+            pairs, weight = np.append(pairs, list(links)), np.append(weight, list(links.values()))
+            owner = np.append(owner, np.full(len(links), a_text[first]))
+        key = owner * (len(self.a_bytes) * len(self.b_bytes)) + pairs
+        order = np.argsort(key)
+        new = np.flatnonzero(np.diff(key[order], prepend=-1))
+        offsets = pa.array(np.searchsorted(owner[order][new], np.arange(len(texts) + 1)), pa.int32())
+        weight = np.add.reduceat(weight[order], new) if len(new) else weight
+
+        # The groups as text: the digits of each id and a sign behind it, without the empty places of short numbers.
+        signs = np.zeros((len(a) + len(b), self.digits.shape[1] + 1), dtype=np.uint8)
+        for ids, place, last, sign in ((a, np.arange(len(a)) + b_before[a_group], a_last, "|"),
+                                       (b, np.arange(len(b)) + (a_before + a_count)[b_group], b_last, ";")):
+            signs[place, :-1] = self.digits[ids]
+            signs[place, -1] = np.where(last, ord(sign), ord(","))
+        tokens = np.bincount(a_text, minlength=len(texts)), np.bincount(b_text, minlength=len(texts))
+        ends = np.cumsum([0, *np.count_nonzero(signs, axis=1)])[np.cumsum([0, *(tokens[0] + tokens[1])])]
+        written = signs[signs > 0].tobytes().decode()
+        return [pa.array(tokens[0]), pa.array(tokens[1]), pa.array(np.bincount(a_text[a_last], minlength=len(texts))),
+                pa.array([written[i:max(i, j - 1)] for i, j in zip(ends, ends[1:])], pa.string()),
+                pa.ListArray.from_arrays(offsets, pa.array(pairs[order][new], pa.int64())),
+                pa.ListArray.from_arrays(offsets, pa.array(weight, pa.int64()))]
 
     def cut(self, text: str, size: int = PART) -> Iterator[tuple[str, str, int]]:
         """Parts of a text for each tokenizer, and by how many bytes B's part begins behind A's.
@@ -206,6 +246,12 @@ class Fragment:
         return Groups.of([self.head], b_size) + self.groups
 
 
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids in a row, and the number of the text that each belongs to."""
+    sizes = [len(some) for some in ids]
+    return np.fromiter(chain.from_iterable(ids), dtype=np.int64, count=sum(sizes)), np.repeat(np.arange(len(ids)), sizes)
+
+
 def _joined(one: tuple, other: tuple) -> tuple[list[int], list[int]]:
     return [*one[0], *other[0]], [*one[1], *other[1]]
 
@@ -220,43 +266,13 @@ def _short_texts(models):
     """Groups and pairs of texts that one task reads whole."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = _pair(*models.value)
-        b_size, codes = len(pair.b_bytes), len(pair.a_bytes) * len(pair.b_bytes)
         for batch in batches:
             at = 0
             for part in blocks(batch.column("text")):
-                place: dict[str, int] = {}
-                texts = [[place.setdefault(word, len(place)) for word in STRETCH.findall(" " + text)] if text else []
-                         for text in part.to_pylist()]
-                known = pair.learn(list(place))
-                sizes = np.array([len(words) for words in texts])
-                text_of = np.repeat(np.arange(len(texts)), sizes)
-                words = np.array([word for text in texts for word in text], dtype=np.int64)
-                counts = np.array([stretch[:4] for stretch in known], dtype=np.int64).reshape(-1, 4)
-                totals = np.zeros((len(texts), 4), dtype=np.int64)
-                np.add.at(totals, text_of, counts[words])
-                exact = totals[:, 3] == 0
-                used, times = np.unique((text_of * max(1, len(place)) + words)[exact[text_of]], return_counts=True)
-                used_in, used = np.divmod(used, max(1, len(place)))
-                # All pairs of all stretches in a row, and from there those of each stretch that a text uses.
-                links = np.array([link for stretch in known for link in stretch[5]], dtype=np.int64)
-                weights = np.array([n for stretch in known for n in stretch[6]], dtype=np.int64)
-                ends = np.cumsum([0, *(len(stretch[5]) for stretch in known)])
-                length = np.diff(ends)[used]
-                each = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length) + np.repeat(ends[used], length)
-                key = np.repeat(used_in, length) * codes + links[each]
-                order = np.argsort(key, kind="stable")
-                first = np.flatnonzero(np.diff(key[order], prepend=-1))
-                total = np.add.reduceat((np.repeat(times, length) * weights[each])[order], first) if len(first) else first
-                owner, linked = np.divmod(key[order][first], codes)
-                offsets = pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32())
-                groups = [";".join([known[word][4] for word in text]) if good else "" for text, good in zip(texts, exact)]
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(at, len(texts)), *(pa.array(totals[:, i] * exact) for i in range(3)),
-                    pa.array(groups, pa.string()), pa.ListArray.from_arrays(offsets, pa.array(linked, pa.int64())),
-                    pa.ListArray.from_arrays(offsets, pa.array(total, pa.int64()))],
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(at, len(part)), *_pair(*models.value).align(part.to_pylist())],
                     ["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs", "times"])
-                at += len(texts)
+                at += len(part)
 
     return read
 

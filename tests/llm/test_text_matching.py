@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from storepulse.llm import decontamination, spelling, token_alignment
 
@@ -75,14 +76,16 @@ def tokenizers():
 
 
 TEXTS = ["The reader's token ids, 2024.", "two  spaces\n\n and lines;\r\n  end ", "é日本語の文章、テスト。" * 30, "<s> a▁b", "<|endoftext|> x",
-         "　wide　 space\x1c!\x1c", "aaaa" * 90, "a  b " * 60 + "don't we'll 'tis", "", None, " ", "🙂🙂 ok\t\tfine"]
+         "　wide　 space\x1c!\x1c", "aaaa" * 90, "xa" + " " * 3000 + "!" * 2001 + "=-" * 900, "a  b " * 60 + "don't we'll 'tis", "", None, " ", "🙂🙂 ok\t\tfine"]
 
 
 def aligned(pair, text):
     """Groups of ids between places where tokens of both end, from the models' ids of the whole text."""
     if not text:
         return []
-    a, b = pair.a.encode(" " + text, add_special_tokens=False).ids, pair.b.encode(text)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_alignment.BYTE_MODEL))
+    library.encode_special_tokens = True
+    a, b = library.encode(" " + text, add_special_tokens=False).ids, pair.b.encode(text)
     if not pair.gives_back(" " + text, " " + text, a, b):
         return []
     ends = lambda ids, sizes: [sum(len(sizes[i]) for i in ids[:k + 1]) for k in range(len(ids))]
