@@ -48,29 +48,38 @@ def resolved_batch(captures: DataFrame, stores: DataFrame) -> DataFrame:
 def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Batch rows whose (store, collection time) is not stored yet.
 
-    The history is first reduced to the keys the batch holds (a semi-join whose
+    Only the history between the batch's earliest and latest capture is read. It
+    is reduced to the keys the batch holds (a semi-join whose
     build side is the batch: adaptive execution broadcasts it when its measured
     size is under the broadcast threshold, and runtime bloom filters prune the
     history scan), so a weekly run does not shuffle every stored key.
     """
     keys = ["store_id", "collected_at"]
     batch_keys = batch.select(*keys).distinct()
-    already = stored.select(*keys).join(batch_keys, keys, "left_semi")
+    span = batch.select(F.struct(F.min("collected_at").alias("first"), F.max("collected_at").alias("last"))).scalar()
+    near = stored.select(*keys).where(F.col("collected_at").between(span["first"], span["last"]))
+    already = near.join(batch_keys, keys, "left_semi")
     return batch.join(already, keys, "left_anti")
 
 
 def previous_of_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each batch row with the five metrics of the store's newest row strictly before it,
-    among stored snapshots and the batch; ``has_previous`` tells whether there was one."""
+    """Each batch row with the store's newest row strictly before it, among stored snapshots and the batch.
+
+    ``prev`` holds that row's collection time and five metrics, or is NULL. Of the stored rows before a store's earliest
+    capture in the batch only the newest counts, so one old capture brings in no other store's history.
+    """
     cols = ["store_id", "collected_at", *scoring.METRIC_NAMES]
     stored_rows = stored.select(*cols, F.col("snapshot_id").alias("_tie"), F.lit(0).alias("_src"))
     batch_rows = batch.select(*cols, F.lit(None).cast("bigint").alias("_tie"), F.lit(1).alias("_src"))
     # One candidate per (store, time): a stored row before a batch row, then the greatest id.
-    rows = stored_rows.unionByName(batch_rows)
-    # Before the batch's earliest row only each store's newest one counts, so the history isn't joined or shuffled.
+    # Rows before the batch's earliest capture of all are aggregated without a join; the others meet their store's start.
     start = batch.select(F.min("collected_at")).scalar()
-    tail = rows.where(F.col("collected_at") >= start)
-    head = (rows.where(F.col("collected_at") < start)
+    starts = batch.groupBy("store_id").agg(F.min("collected_at").alias("_start"))
+    recent = stored_rows.where(F.col("collected_at") >= start).join(starts, "store_id")
+    tail = batch_rows.unionByName(recent.where(F.col("collected_at") >= F.col("_start")).drop("_start"))
+    older = stored_rows.where(F.col("collected_at") < start).unionByName(
+        recent.where(F.col("collected_at") < F.col("_start")).drop("_start"))
+    head = (older
             .groupBy("store_id")
             .agg(F.max(F.struct("collected_at", F.col("_tie"), *scoring.METRIC_NAMES)).alias("_r"))
             .select("store_id", "_r.collected_at", *[F.col(f"_r.{m}").alias(m) for m in scoring.METRIC_NAMES],
@@ -82,7 +91,7 @@ def previous_of_batch(batch: DataFrame, stored: DataFrame) -> DataFrame:
             .select("store_id", "collected_at", *[F.col(f"_c.{m}").alias(m) for m in scoring.METRIC_NAMES]))
     from storepulse.functions.sequence import previous_row
 
-    with_prev = previous_row(cand, ["store_id"], ["collected_at"], list(scoring.METRIC_NAMES), out="prev")
+    with_prev = previous_row(cand, ["store_id"], ["collected_at"], ["collected_at", *scoring.METRIC_NAMES], out="prev")
     return batch.join(with_prev.select("store_id", "collected_at", "prev"), ["store_id", "collected_at"], "left")
 
 

@@ -8,15 +8,14 @@ sink holds afterwards.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storepulse.plans.context import Tables
 from storepulse.session import checkpoint_root, new_work_dir
 from storepulse.sources.history import History
 from storepulse.sources.tables import table_path
 from storepulse.streaming.ingest import captures_stream, ingest_incremental, table_stream
-from storepulse.streaming.points import monthly_points_stream as points_stream
-from storepulse.streaming.scoring import score_stream as scoring_stream
+from storepulse.streaming.points import manager_months, start_counting
+from storepulse.streaming.scoring import read_scores, start_scoring
 
 
 def ingest_stream_restart(spark: SparkSession, location: str, work: str | None = None,
@@ -36,41 +35,33 @@ def ingest_stream_restart(spark: SparkSession, location: str, work: str | None =
                                                "level", "goal_met")
 
 
-def score_stream(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
-    """Score the landed captures as a stream against per-store state seeded from the stored history."""
+def score_stream(spark: SparkSession, location: str, work: str | None = None, landing: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score captures as they land, each against the store's row before it, stored or streamed.
+
+    Captures land at ``landing``, by default the captures table. A call with the ``work`` folder of an earlier one goes on
+    where that one stopped; all scores of the folder are returned.
+    """
     checkpoint_root(spark)
     work = work or new_work_dir(spark, "score-stream")
     t = Tables(spark, location)
-    scored = scoring_stream(captures_stream(spark, table_path(location, "captures")), t.stores, t.snapshots)
-    query = (scored.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{work}/checkpoint").option("path", f"{work}/scores")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/scores").select("store_id", "collected_at", "score", "level", "alerts")
+    captures = captures_stream(spark, landing or table_path(location, "captures"), max_files_per_trigger)
+    start_scoring(captures, t.stores, t.snapshots, f"{work}/scores", f"{work}/checkpoint").awaitTermination()
+    return read_scores(t.stores, f"{work}/scores")
 
 
-def monthly_points_stream(spark: SparkSession, location: str, work: str | None = None) -> DataFrame:
-    """Manager points per month from the snapshot history read as a stream.
+def monthly_points_stream(spark: SparkSession, location: str, work: str | None = None, landing: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Manager points per month from snapshots read as a stream, by default from the stored history.
 
-    Every micro-batch appends the groups it changed, tagged with the batch id;
-    the newest entry per manager and month is the running total.
+    A call with the ``work`` folder of an earlier one goes on where that one stopped.
     """
     checkpoint_root(spark)
     work = work or new_work_dir(spark, "points-stream")
     t = Tables(spark, location)
-    snaps = table_stream(spark, table_path(location, "snapshots"), "snapshots")
-    totals = points_stream(snaps, t.stores, t.managers)
-
-    def upsert_log(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{work}/updates")
-
-    query = (totals.writeStream.outputMode("update").foreachBatch(upsert_log)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    log = spark.read.parquet(f"{work}/updates")
-    newest = log.groupBy("manager_id", "month").agg(
-        F.max_by(F.struct("points", "snapshots", "stores"), F.col("batch_id")).alias("_t"))
-    return newest.select("manager_id", "month", "_t.points", "_t.snapshots", "_t.stores")
+    snapshots = table_stream(spark, landing or table_path(location, "snapshots"), "snapshots", max_files_per_trigger)
+    start_counting(snapshots, f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    return manager_months(f"{work}/counts", t.stores, t.managers)
 
 
 def stream_equals_batch_keys(stream_rows: DataFrame, batch_rows: DataFrame) -> DataFrame:

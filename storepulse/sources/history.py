@@ -44,7 +44,7 @@ APPENDED_CHANNELS = T.StructType(list(SCHEMAS["snapshot_channels"].fields) + [
     RUN_FIELD, T.StructField("period_start", T.DateType())])
 
 
-def _read_or_empty(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, schema: T.StructType | str, path: str) -> DataFrame:
     """The Parquet data under ``path`` with ``schema``; empty when nothing was written there yet.
 
     Only committed files are visible: writers publish files on job commit, and
@@ -75,10 +75,10 @@ class History:
         return f"{self.warehouse}/snapshot_channels"
 
     def appended_snapshots(self) -> DataFrame:
-        return _read_or_empty(self.spark, APPENDED_SNAPSHOTS, self.snapshots_path)
+        return read_or_empty(self.spark, APPENDED_SNAPSHOTS, self.snapshots_path)
 
     def appended_channels(self) -> DataFrame:
-        return _read_or_empty(self.spark, APPENDED_CHANNELS, self.channels_path)
+        return read_or_empty(self.spark, APPENDED_CHANNELS, self.channels_path)
 
     def snapshots(self) -> DataFrame:
         """Every stored snapshot with the stored-table columns."""
@@ -115,7 +115,7 @@ class History:
         """
         root = f"{self.warehouse}/{name}"
         if keys:
-            earlier = _read_or_empty(self.spark, T.StructType([df.schema[k] for k in keys]), root)
+            earlier = read_or_empty(self.spark, T.StructType([df.schema[k] for k in keys]), root)
             df = df.join(earlier.select(*keys), keys, "left_anti")
         path = f"{root}/run={run_id}"
         df.write.mode("errorifexists").parquet(path)

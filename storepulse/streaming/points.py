@@ -1,58 +1,46 @@
 """Manager points per calendar month, built up from snapshots read as a stream.
 
-``window()`` has no calendar months, so rows are grouped by manager and a
-``YYYY-MM`` month column: a tumbling month whose counts restart at zero in the
-next month. Distinct stores are not a streaming aggregate, so each group keeps
-its set of store ids in state (bounded by the manager's stores) next to the two
-counters. Points follow the store's owner at arrival, so the result equals the
-batch job while owners and active flags do not change.
+The stream counts per store and month with Spark's own aggregation; reading the counts adds up each manager's stores. A
+manager with very many snapshots is therefore never one task, and a store that changes hands takes its points along, as
+in the batch job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-from storepulse.operators.managers import active_managers
 from storepulse.functions.calendar import month_label
+from storepulse.operators.managers import active_managers
+from storepulse.sources.history import read_or_empty
+
+COUNTS = "store_id long, month string, points long, snapshots long, batch long"
+
+
+def store_months(snapshots: DataFrame) -> DataFrame:
+    """Per store and month: snapshots that met their goal, and all snapshots."""
+    return snapshots.groupBy("store_id", month_label("collected_at").alias("month")).agg(
+        F.count_if(F.coalesce("goal_met", F.lit(False))).alias("points"), F.count(F.lit(1)).alias("snapshots"))
+
+
+def start_counting(snapshots: DataFrame, counts: str, checkpoint: str) -> StreamingQuery:
+    """Add the running counts that each batch of the stream changes to the Parquet folder ``counts``."""
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(counts)
+
+    return (store_months(snapshots).writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def manager_months(counts: str, stores: DataFrame, managers: DataFrame) -> DataFrame:
+    """Points, snapshots and stores per active manager and month, from the newest count of each store and month.
 
-STATE = T.StructType([
-    T.StructField("points", T.LongType()),
-    T.StructField("snapshots", T.LongType()),
-    T.StructField("store_ids", T.StringType()),
-])
-TOTALS = T.StructType([
-    T.StructField("manager_id", T.LongType()),
-    T.StructField("month", T.StringType()),
-    T.StructField("points", T.LongType()),
-    T.StructField("snapshots", T.LongType()),
-    T.StructField("stores", T.LongType()),
-])
-
-
-def _add_to_month(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    points, snaps, ids = (state.get[0], state.get[1], set(filter(None, state.get[2].split(",")))) \
-        if state.exists else (0, 0, set())
-    for pdf in batches:
-        points += int(pdf["met"].sum())
-        snaps += len(pdf)
-        ids.update(str(int(s)) for s in pdf["store_id"])
-    state.update((points, snaps, ",".join(sorted(ids))))
-    yield pd.DataFrame([{"manager_id": int(key[0]), "month": key[1], "points": points, "snapshots": snaps,
-                         "stores": len(ids)}], columns=TOTALS.fieldNames())
-
-
-def monthly_points_stream(snapshots: DataFrame, stores: DataFrame, managers: DataFrame) -> DataFrame:
-    """Running totals per manager and month from a snapshot stream (update mode)."""
-    owners = (stores.where(F.col("active")).select("store_id", "manager_id")
-              .join(active_managers(managers).select("manager_id"), "manager_id"))
-    rows = (snapshots.join(owners, "store_id")
-            .select("manager_id", month_label("collected_at").alias("month"), "store_id",
-                    F.coalesce(F.col("goal_met"), F.lit(False)).cast("int").alias("met")))
-    return rows.groupBy("manager_id", "month").applyInPandasWithState(
-        _add_to_month, TOTALS, STATE, "update", GroupStateTimeout.NoTimeout)
+    A batch that is repeated after a crash writes the same counts again, which changes nothing.
+    """
+    newest = read_or_empty(stores.sparkSession, COUNTS, counts).groupBy("store_id", "month").agg(
+        F.max(F.struct("batch", "points", "snapshots")).alias("_"))
+    owners = stores.where("active").select("store_id", "manager_id").join(active_managers(managers).select("manager_id"), "manager_id")
+    return newest.join(owners, "store_id").groupBy("manager_id", "month").agg(
+        F.sum("_.points").alias("points"), F.sum("_.snapshots").alias("snapshots"), F.count(F.lit(1)).alias("stores"))

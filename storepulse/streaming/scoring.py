@@ -1,11 +1,12 @@
-"""Stateful scoring of a capture stream: each store's previous metrics are held as state.
-
-``lag`` has no meaning on an unbounded stream, so the previous snapshot of each
-store lives in per-store state (one small row per store, never expiring, since a
-previous snapshot has no age limit). The state is seeded from the store's newest
-stored snapshot, carried on each row by a stream-static join. Within a batch a
-store's rows are taken in collection order; a capture older than the state is
-scored against the state, as it would be when it arrives.
+"""Scores of captures read as a stream, each against the store's row before it.
+
+The row before a capture is stored, or came by stream. Spark's state holds one row per store: the newest capture of
+earlier batches. Each batch looks up what else can come before its captures, in the stored history and in the batch
+itself, reading only the history around its own time span.
+
+A capture that comes in a later batch than a newer one of its store is compared with the store's newest row of all, as
+the dashboard shows it by then, and doesn't replace the state. Captures of one batch count as in order. Written
+scores tell which captures are done, so one that lands again, or a batch that is repeated after a crash, adds no row.
 """
 
 from __future__ import annotations
@@ -15,76 +16,76 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from storepulse.operators import captures as cap
 from storepulse.operators import scoring
+from storepulse.operators.ingest import new_rows, previous_of_batch
 from storepulse.operators.latest import latest_snapshot
+from storepulse.sources.history import read_or_empty
 
+KEYS = ["store_id", "collected_at"]
 METRICS = list(scoring.METRIC_NAMES)
+HELD = ["collected_at timestamp", *[f"{m} double" for m in METRICS]]
+ROWS = ", ".join(["store_id long", *HELD, "goal_met boolean", *[f"arrived_{column}" for column in HELD]])
+SCORES = "store_id long, collected_at timestamp, score double, level string, alerts array<string>"
+
+
+def _with_arrived(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Each capture of a store beside the newest one of earlier batches."""
+    held = state.get if state.exists else None
+    newest = held
+    for rows in batches:
+        last = rows.loc[rows["collected_at"].idxmax()]
+        if newest is None or last["collected_at"] > newest[0]:
+            newest = (last["collected_at"].to_pydatetime(), *(float(last[m]) for m in METRICS))
+        rows["arrived_collected_at"] = pd.Series(pd.Timestamp(held[0]) if held else pd.NaT, rows.index, "datetime64[ns]")
+        for place, metric in enumerate(METRICS, 1):
+            rows[f"arrived_{metric}"] = float(held[place]) if held else None
+        yield rows
+    state.update(newest)
 
-STATE = T.StructType([T.StructField("collected_at", T.TimestampType())]
-                     + [T.StructField(m, T.DoubleType()) for m in METRICS])
-PAIRED = T.StructType([
-    T.StructField("store_id", T.LongType()),
-    T.StructField("collected_at", T.TimestampType()),
-    T.StructField("goal_met", T.BooleanType()),
-] + [T.StructField(m, T.DoubleType()) for m in METRICS]
-  + [T.StructField(f"prev_{m}", T.DoubleType()) for m in METRICS]
-  + [T.StructField("has_previous", T.BooleanType())])
-
-
-def _pair_with_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("collected_at", kind="stable")
-    if state.exists:
-        held = state.get
-        last_time, prev = held[0], list(held[1:])
-    else:
-        first = rows.iloc[0]
-        last_time = first["seed_collected_at"] if pd.notna(first["seed_collected_at"]) else None
-        prev = [first[f"seed_{m}"] for m in METRICS] if last_time is not None else None
-    out = []
-    for _, row in rows.iterrows():
-        now = row["collected_at"]
-        if last_time is not None and now == last_time:
-            continue
-        rec = {"store_id": int(key[0]), "collected_at": now, "goal_met": bool(row["goal_met"])}
-        for i, m in enumerate(METRICS):
-            rec[m] = float(row[m])
-            rec[f"prev_{m}"] = float(prev[i]) if prev is not None else None
-        rec["has_previous"] = prev is not None
-        out.append(rec)
-        if last_time is None or now > last_time:
-            last_time, prev = now, [float(row[m]) for m in METRICS]
-    if last_time is not None and prev is not None:
-        state.update(tuple([last_time] + prev))
-    if out:
-        yield pd.DataFrame(out, columns=PAIRED.fieldNames())
-
-
-def score_stream(captures: DataFrame, stores: DataFrame, stored: DataFrame) -> DataFrame:
-    """Streaming scores of landed captures: changes, score, level and alerts per new snapshot.
-
-    ``captures`` is a streaming frame; ``stores`` and ``stored`` (the snapshot
-    history) are static. Failed and unknown captures and captures already stored
-    are left out, as in the batch ingest.
-    """
+
+def with_arrived(captures: DataFrame, stores: DataFrame) -> DataFrame:
+    """Good captures of known stores, each with the store's newest capture of earlier batches in ``arrived_*`` columns."""
     good = captures.where(~cap.is_failed())
     resolved = cap.backfill_totals(good.join(cap.store_by_name(stores), "store_name"))
-    resolved = resolved.withColumn("goal_met", cap.goal_met_at_ingest())
-    fresh = resolved.join(stored.select("store_id", "collected_at"), ["store_id", "collected_at"], "left_anti")
-    seed = latest_snapshot(stored, F.lit("9999-12-31 00:00:00").cast("timestamp")).select(
-        "store_id", F.col("collected_at").alias("seed_collected_at"),
-        *[F.col(m).cast("double").alias(f"seed_{m}") for m in METRICS])
-    # A capture landed again, in this or a later batch, is the same snapshot however old it is.
-    fresh = fresh.dropDuplicates(["store_id", "collected_at"])
-    rows = fresh.join(seed, "store_id", "left").select(
-        "store_id", "collected_at", "goal_met", *[F.col(m).cast("double").alias(m) for m in METRICS],
-        "seed_collected_at", *[f"seed_{m}" for m in METRICS])
-    paired = rows.groupBy("store_id").applyInPandasWithState(
-        _pair_with_state, PAIRED, STATE, "append", GroupStateTimeout.NoTimeout)
-    with_prev = paired.withColumn("prev", F.when(F.col("has_previous"), F.struct(
-        *[F.col(f"prev_{m}").alias(m) for m in METRICS])))
-    scored = scoring.apply_goal_override(scoring.score_against_previous(with_prev, "prev"), "goal_met")
-    return scored.select("store_id", "collected_at", "score", "level", "alerts")
+    rows = resolved.select(*KEYS, *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in METRICS],
+                           cap.goal_met_at_ingest().alias("goal_met"))
+    return rows.groupBy("store_id").applyInPandasWithState(
+        _with_arrived, ROWS, ", ".join(HELD), "append", GroupStateTimeout.NoTimeout)
+
+
+def score_batch(rows: DataFrame, stored: DataFrame, scored: DataFrame) -> DataFrame:
+    """Scores of a batch's captures that are neither stored nor ``scored`` yet."""
+    done = stored.select(*KEYS).unionByName(scored.select(*KEYS))
+    fresh = previous_of_batch(new_rows(rows.dropDuplicates(KEYS), done), stored)
+    is_late = F.coalesce(F.col("arrived_collected_at") > F.col("collected_at"), F.lit(False))
+    held = ["collected_at", *METRICS]
+    pack = lambda prefix="": F.struct(*[F.col(f"{prefix}{m}").cast("double" if m in METRICS else "timestamp").alias(m)
+                                        for m in held])
+    late = rows.where(is_late).select("store_id").distinct()
+    newest = latest_snapshot(stored.join(late, "store_id", "left_semi"), F.lit("9999-12-31").cast("timestamp")).select(
+        "store_id", pack().alias("newest"))
+    known = F.when(is_late, F.col("newest")).otherwise(F.when(F.col("prev").isNotNull(), pack("prev.")))
+    from_history = F.coalesce(known["collected_at"] >= F.col("arrived_collected_at"), F.col("arrived_collected_at").isNull())
+    paired = fresh.join(newest, "store_id", "left").withColumn("prev", F.when(from_history, known).otherwise(pack("arrived_")))
+    scored_rows = scoring.apply_goal_override(scoring.score_against_previous(paired, "prev"), "goal_met")
+    return scored_rows.select(*KEYS, "score", "level", "alerts")
+
+
+def start_scoring(captures: DataFrame, stores: DataFrame, stored: DataFrame, scores: str, checkpoint: str) -> StreamingQuery:
+    """Score the stream ``captures`` into the Parquet folder ``scores`` until all that has landed is done."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.checkpoint(eager=True)  # the stateful step runs once for all that follows
+        score_batch(rows, stored, read_scores(rows, scores)).write.mode("append").parquet(scores)
+
+    return (with_arrived(captures, stores).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def read_scores(near: DataFrame, scores: str) -> DataFrame:
+    """The scores written so far, with the session of ``near``; none before the first batch."""
+    return read_or_empty(near.sparkSession, SCORES, scores)
