@@ -43,6 +43,22 @@ def criticality_ranking(scored_latest: DataFrame, stores: DataFrame) -> DataFram
     return ranked.join(F.broadcast(ranks), "score")
 
 
+def ranking_change(before: DataFrame, new: DataFrame, stores: DataFrame) -> DataFrame:
+    """The criticality ranking that new snapshots give, beside the one before them.
+
+    Both inputs hold one scored row per store at most: its newest stored snapshot, and its newest new one. The later of
+    the two counts; stored rows keep their score whatever lands late.
+    """
+    columns = ["store_id", "collected_at", "snapshot_id", "score", "level"]
+    rows = before.select(*columns, F.lit(False).alias("is_new")).unionByName(new.select(*columns, F.lit(True).alias("is_new")))
+    newest = rows.groupBy("store_id").agg(F.max(F.struct("collected_at", "snapshot_id", "score", "level", "is_new")).alias("_"))
+    after = criticality_ranking(newest.select("store_id", "_.*"), stores)
+    earlier = criticality_ranking(before, stores).select(
+        "store_id", *[F.col(c).alias(f"{c}_before") for c in ("score", "level", "rank")])
+    return after.join(earlier, "store_id", "left").select(
+        "store_id", "store_name", "collected_at", "is_new", "score", "level", "rank", "score_before", "level_before", "rank_before")
+
+
 def trailing_window(snapshots: DataFrame, as_of: Column, start: Column) -> DataFrame:
     """Snapshots with ``start <= collected_at <= as_of``."""
     return snapshots.where((F.col("collected_at") >= start) & (F.col("collected_at") <= as_of))

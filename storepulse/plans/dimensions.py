@@ -52,9 +52,13 @@ def apply_store_patches(spark: SparkSession, location: str, out: str | None = No
 
 
 def constraint_check(spark: SparkSession, location: str) -> DataFrame:
-    """Every violation of the stored tables' declared constraints, one row each."""
+    """Every violation of the stored tables' declared constraints, one row each.
+
+    Snapshots may carry the ``level`` frozen with their score; in files without that column it reads as NULL and passes.
+    """
     t = Tables(spark, location)
-    return ops.check_constraints({"managers": t.managers, "stores": t.stores, "snapshots": t.snapshots,
+    snapshots = spark.read.schema(t.snapshots.schema.add("level", "string")).parquet(table_path(location, "snapshots"))
+    return ops.check_constraints({"managers": t.managers, "stores": t.stores, "snapshots": snapshots,
                                   "snapshot_channels": t.snapshot_channels})
 
 

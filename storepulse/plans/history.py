@@ -12,6 +12,7 @@ from storepulse.functions.channels import channel_family
 from storepulse.operators import latest as latest_ops
 from storepulse.operators import scoring
 from storepulse.operators.dashboard import status_label
+from storepulse.operators.forecast import expected_week, goal_outlook
 from storepulse.plans.context import Tables, as_of_col
 from storepulse.session import as_of_value
 from storepulse.sources.tables import fill_evolved
@@ -128,6 +129,12 @@ def collection_gaps(spark: SparkSession, location: str) -> DataFrame:
                        (F.col("end") - F.col("week") - 1).alias("weeks_missed"), F.col("next").isNull().alias("still_open"))
 
 
+def goal_forecast(spark: SparkSession, location: str, as_of: str = "2026-12-27 00:00:00") -> DataFrame:
+    """Sales and revenue each active store will probably have in its next week, and whether that misses a goal."""
+    t = Tables(spark, location)
+    return goal_outlook(expected_week(t.snapshots, ts_lit(as_of)), t.stores)
+
+
 def channel_conversion_trend(spark: SparkSession, location: str) -> DataFrame:
     """Per channel family and week: contacts, sales, and sales in percent of contacts over all stores."""
     t = Tables(spark, location)

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.config import DEFAULT
-from storepulse.functions.calendar import period_text
+from storepulse.functions.calendar import period_text, ts_lit
 from storepulse.functions.channels import channel_family
 from storepulse.operators import captures as cap
 from storepulse.operators import ingest as ing
+from storepulse.operators import scoring
+from storepulse.operators.latest import latest_snapshot, ranking_change
 from storepulse.operators.reconcile import reconcile_channels as reconcile
 from storepulse.plans.context import Tables
 from storepulse.session import checkpoint_root, new_work_dir
@@ -155,6 +157,16 @@ def weekly_ingest(spark: SparkSession, location: str, warehouse: str | None = No
     return appended.select(*ing.INGEST_COLUMNS)
 
 
+def monday_ranking(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
+    """Land the weekly run and return the criticality ranking it gives, with each store's score and rank before the run."""
+    t = Tables(spark, location)
+    history = History(spark, location, warehouse or new_work_dir(spark, "warehouse"))
+    appended = run_ingest(spark, t.captures, t.stores, history)
+    stored = history.snapshots().join(appended.select("snapshot_id"), "snapshot_id", "left_anti")
+    forever = ts_lit("9999-12-31")
+    return ranking_change(scoring.score_latest(stored, forever), latest_snapshot(appended, forever), t.stores)
+
+
 def alert_digest(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """One printable digest line per newly ingested snapshot."""
     t = Tables(spark, location)

@@ -7,7 +7,7 @@ scan and only the projected columns are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,12 +164,25 @@ def read_evolved(spark: SparkSession, location: str, table: str) -> DataFrame:
 
 
 def scan_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Saved dashboard pages as the ``dashboard_pages`` table: one file per page.
+    """Saved dashboard pages as the ``dashboard_pages`` table: one row per file.
 
-    Pages are laid out as ``<path>/store_name=<name>/collected_at=<UTC time>/<file>``
-    (directory values URL-escaped, as Spark writes partition folders); each file
-    is read whole, newlines included, and becomes one row. Files are split
-    across tasks, so a run with many stores reads its pages in parallel.
+    Pages are laid out as ``<path>/store_name=<name>/collected_at=<UTC time>/<file>``, with the signs that Spark escapes in
+    partition folders escaped (``%2F`` for a slash). Each file is read whole and unchanged. Spark's readers leave out
+    files without content, so these are found by comparing its list of files with those it reads, and give ''.
     """
-    schema = "html string, store_name string, collected_at timestamp"
-    return spark.read.schema(schema).text(path, wholetext=True).select("store_name", "collected_at", "html")
+    keys = "store_name string, collected_at timestamp"
+    pages = spark.read.schema(f"html string, {keys}").text(path, wholetext=True)
+    one_slash = lambda file: F.regexp_replace(file, "^file:/+", "file:/").alias("file")  # local paths come with one or three
+    listed = spark.createDataFrame([(file,) for file in pages.inputFiles()], "file string").select(one_slash("file"))
+    filled = spark.read.format("binaryFile").load(path).select(one_slash("_metadata.file_path"))
+
+    def from_folder(column: str) -> Column:
+        text = F.regexp_extract("file", f"/{column}=([^/]*)/", 1)
+        for _ in range(2):  # the folder's name is escaped, and so is the path; a plus sign is no space in either
+            text = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+        return text
+
+    empty = listed.join(filled, "file", "left_anti").select(
+        from_folder("store_name").alias("store_name"), from_folder("collected_at").cast("timestamp").alias("collected_at"),
+        F.lit("").alias("html"))
+    return pages.select("store_name", "collected_at", "html").unionByName(empty)

@@ -103,3 +103,13 @@ def test_secrets_round_trip_and_fail_softly(spark):
     assert wrong[1] == "" and wrong[2] is None
     corrupt = sealed.withColumn("enc", F.lit("not base64 at all"))
     assert {r["plain"] for r in reveal_column(corrupt, "enc", "0123456789abcdef", "plain").collect()} == {""}
+
+
+def test_constraint_check_reads_levels_where_files_have_them(spark, sf001, workdir):
+    for table in ("managers", "stores", "snapshots", "snapshot_channels"):
+        frame = spark.read.parquet(f"{sf001}/{table}.parquet")
+        if table == "snapshots":  # made-up levels, one of them wrong
+            frame = frame.selectExpr("*", "CASE snapshot_id WHEN 5 THEN 'roxo' WHEN 6 THEN 'verde' END AS level")
+        frame.write.parquet(f"{workdir}/{table}.parquet")
+    found = constraint_check(spark, workdir).where("rule = 'domain'").collect()
+    assert [(r["table_name"], r["column_name"], r["row_key"]) for r in found] == [("snapshots", "level", "5")]
