@@ -5,9 +5,12 @@ enters the inverted lists of all pairs of them. Vectors that share at least two
 list, where their exact cosine decides. The number of shared pivots below the list's own tells which
 of the lists that two vectors have in common counts them, so each pair counts once.
 
+Vectors of different lengths are never alike, so each length has its own pivots and lists. A length with
+few vectors has one list for all of them.
+
 Equal vectors are represented by one of them, and long lists are compared in blocks, so no group of
-copies has to fit into one task. Null, zero and non-finite vectors, and those of another length than
-most pivots, link with nothing.
+copies has to fit into one task. Null, zero and non-finite vectors link with nothing. Where an id repeats,
+each of its rows is a vector of its own.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,19 +40,18 @@ def _unit(vectors: pa.Array, size: int) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """About ``count`` vectors chosen by hash, without those close to another one.
+def choose_pivots(vectors: DataFrame, size: int, rows: int) -> np.ndarray:
+    """Some of the ``rows`` vectors of ``size`` numbers, chosen by hash, without those close to another one.
+
+    Their number grows with the square root of ``rows``, from ``FEWEST_PIVOTS`` to ``MOST_PIVOTS``.
 
     Pivots inside one cluster of copies would say little about where a vector lies. Where all vectors point
     roughly the same way few pivots are left, even one. Their lists then hold most vectors, which all are
     compared: closer pivots would make shorter lists, but near-equal vectors would often miss each other.
     """
-    rows = vectors.select("embedding").orderBy(F.xxhash64("embedding"), "vec_id").limit(count).toArrow()["embedding"]
-    if not len(rows):
-        return np.zeros((0, 1))
-    sizes = np.array([len(row) for row in rows])
-    size = int(np.bincount(sizes).argmax())
-    found = _unit(pa.array([row.as_py() for row, n in zip(rows, sizes) if n == size], pa.list_(pa.float64())), size)
+    count = min(MOST_PIVOTS, max(FEWEST_PIVOTS, math.isqrt(rows)))
+    some = vectors.where(F.size("embedding") == size).orderBy(F.xxhash64("embedding"), "vec_id").limit(count)
+    found = _unit(some.select("embedding").toArrow()["embedding"].combine_chunks(), size)
     chosen = [0]
     for i in range(1, len(found)):
         if (found[chosen] @ found[i]).max() < 0.8:
@@ -56,18 +59,29 @@ def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     return found[chosen]
 
 
-def _describe(pivots: np.ndarray):
-    """Arrow function: the numbers of the nearest pivots, nearest first."""
+def _nearest(unit: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """For each vector the numbers of its nearest pivots, nearest first."""
     count = min(NEAREST, len(pivots))
+    close = unit @ pivots.T
+    part = np.argpartition(-close, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(part, np.argsort(-np.take_along_axis(close, part, axis=1), axis=1), axis=1)
+
+
+def _describe(pivots: dict[int, np.ndarray]):
+    """Arrow function: the nearest of the pivots of each vector's length; pivot 0 for all vectors of a length without any."""
 
     def nearest(vectors: pa.Array) -> pa.Array:
-        near = [np.zeros((0, count), dtype=np.int64)]
-        for at in range(0, len(vectors), 2_000):
-            close = _unit(vectors.slice(at, 2_000), pivots.shape[1]) @ pivots.T
-            part = np.argpartition(-close, count - 1, axis=1)[:, :count]
-            near.append(np.take_along_axis(part, np.argsort(-np.take_along_axis(close, part, axis=1), axis=1), axis=1))
-        near = np.concatenate(near)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(near) + 1) * count, pa.int32()), pa.array(near.ravel(), pa.int32()))
+        sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False)
+        counts = np.ones(len(vectors), dtype=np.int64)
+        near = np.zeros((len(vectors), NEAREST), dtype=np.int64)
+        for size, some in pivots.items():
+            rows = np.flatnonzero(sizes == size)
+            for at in range(0, len(rows), 2_000):
+                part = rows[at:at + 2_000]
+                found = _nearest(_unit(vectors.take(pa.array(part)), size), some)
+                near[part, :found.shape[1]], counts[part] = found, found.shape[1]
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()),
+                                        pa.array(near[np.arange(NEAREST) < counts[:, None]], pa.int32()))
 
     return nearest
 
@@ -75,7 +89,7 @@ def _describe(pivots: np.ndarray):
 def _compare(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links in one list, or between two of its blocks: for each vector their number and the smallest vector they lead to."""
     table = pa.Table.from_batches(rows).combine_chunks()
-    last, low, high = (key[i].as_py() for i in (1, 2, 3))
+    last, low, high = (key[i].as_py() for i in (2, 3, 4))
     ids, copies, block = (table[name].to_numpy() for name in ("vec_id", "copies", "block"))
     vectors = table["embedding"].combine_chunks()
     unit = _unit(vectors, len(vectors[0]))
@@ -112,20 +126,22 @@ def find_links(embeddings: DataFrame) -> DataFrame:
                         & F.exists("embedding", lambda x: x != 0), F.lit(False))
     sound = vectors.where(usable)
     classes = keep(sound.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    pivots = choose_pivots(classes, min(MOST_PIVOTS, max(FEWEST_PIVOTS, math.isqrt(classes.count()))))
-    described = classes.where(F.size("embedding") == pivots.shape[1]).withColumn(
-        "pivots", F.arrow_udf(_describe(pivots), "array<int>")("embedding"))
-    listed = keep(described.withColumn("near", F.sort_array("pivots")).select("*", F.explode(F.expr(
-        """flatten(transform(near, (p, i) -> transform(slice(near, i + 2, size(near)), q -> named_struct('p', p, 'q', q))))"""
-        if len(pivots) > 1 else "array(named_struct('p', 0, 'q', 0))")).alias("list")).drop("near"), "pivot-lists")
+    length = F.size("embedding").alias("length")
+    common = classes.groupBy(length).count().where(F.col("count") > BLOCK).collect()  # lengths that one list is too short for
+    pivots = {row["length"]: choose_pivots(classes, row["length"], row["count"]) for row in common}
+    described = classes.withColumn("pivots", F.arrow_udf(_describe(pivots), "array<int>")("embedding"))
+    pairs = F.expr("""if(size(near) = 1, array(named_struct('length', length, 'p', 0, 'q', 0)), flatten(transform(near, (p, i) ->
+        transform(slice(near, i + 2, size(near)), q -> named_struct('length', length, 'p', p, 'q', q)))))""")
+    listed = keep(described.select("*", length, F.sort_array("pivots").alias("near")).select(
+        *described.columns, F.explode(pairs).alias("list")), "pivot-lists")
     sizes = listed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
                                        F.count(F.lit(1)).alias("size")).where("size > 1")
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     met = (listed.join(sizes, "list").withColumn("block", block)
            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-           .select("vec_id", "copies", "embedding", "pivots", "block", F.col("list.p").alias("p"), F.col("list.q").alias("q"),
+           .select("vec_id", "copies", "embedding", "pivots", "block", "list.length", "list.p", "list.q",
                    F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    found = keep(met.groupBy("p", "q", "low", "high").applyInArrow(_compare, "vec_id long, reaches long, links long"), "vector-links")
+    found = keep(met.groupBy("length", "p", "q", "low", "high").applyInArrow(_compare, "vec_id long, reaches long, links long"), "vector-links")
     groups = connected(found.select(F.col("vec_id").alias("a"), F.col("reaches").alias("b")))
     counted = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     result = (classes.join(counted, "vec_id", "left").join(groups, F.col("vec_id") == F.col("id"), "left")

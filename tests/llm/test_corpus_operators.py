@@ -115,6 +115,20 @@ def test_vector_links_against_brute_force(spark):
     assert vector_links.link_report(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [1_500, 40])
+def test_vectors_of_several_lengths(spark, monkeypatch, block):
+    monkeypatch.setattr(vector_links, "BLOCK", block)  # a small one gives pivots to the more common lengths
+    rng = np.random.default_rng(3)
+    vectors = [v for size, count in ((8, 150), (16, 60), (3, 4), (5, 1)) for v in rng.normal(size=(count, size))]
+    vectors += [v + 0.01 * rng.normal(size=len(v)) for v in vectors[::2]] + [vectors[0]]
+    unit = [v / np.linalg.norm(v) for v in vectors]
+    near = np.array([[len(a) == len(b) and a @ b >= 0.9 for b in unit] for a in unit])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in vector_links.link_report(frame).collect()}
+    assert all(0 < found[i] <= near[i].sum() - 1 for i in np.flatnonzero(near.sum(axis=1) > 1))
+    assert sum(found.values()) >= 0.9 * (near.sum() - len(vectors))
+
+
 @pytest.mark.parametrize("count", [2, 200])
 def test_vectors_that_all_point_the_same_way(spark, count):
     rng = np.random.default_rng(9)
