@@ -19,7 +19,8 @@ BASE_PHRASES = {"gnu general public license": "gpl", "apache license": "apache",
 
 # One of these is in every statement that a rule can find, except in "released under MIT" and its like.
 GATES = ("licen", "cc by", "cc0", "public domain", "creative commons", "gpl", "all rights reserved", "copyright",
-         "apache", "bsd", " mpl ", " epl ")
+         "apache", "bsd", " mpl ", " epl ", "permission is hereby granted", "permission to use copy",
+         "redistribution and use in source")
 
 # Label, keyword, and how the license is named in lower-cased words. Versions follow the name.
 LICENSES = [
@@ -112,12 +113,31 @@ IDENTIFIERS = {
 # These also name software, so they count only where an SPDX line has them.
 AMBIGUOUS = {"psf", "ruby", "php", "openssl", "zlib", "libpng", "postgresql", "elastic"}
 
+# Passages that tell a license by its own text: label, keyword and pattern.
+BSD_TEXT = "redistribution and use in source and binary forms with or without modification are permitted"
+UP_TO = "(?: (?!advertising )[^ ]+){0,200}?"
+TEXTS = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee"
+                              " is hereby granted provided that the above copyright notice"),
+    ("0bsd", "hereby granted", "permission to use copy modify and or distribute this software for any purpose with or without fee"
+                               " is hereby granted(?! provided)"),
+    ("bsd-4-clause", "advertising materials", f"{BSD_TEXT}{UP_TO} advertising materials{UP_TO} (?:neither )?the name"),
+    ("bsd-3-clause", "endorse or promote", f"{BSD_TEXT}{UP_TO} endorse or promote"),
+    ("bsd-2-clause", "source and binary forms", BSD_TEXT),
+]
+
+# Licenses with versions. A number behind another name, as in "MIT License 2019", is something else.
+VERSIONED = {"agpl", "lgpl", "gpl", "gfdl", "apache", "mpl", "epl", "edl", "cddl", "cpl", "ipl", "eupl", "cecill", "artistic",
+             "psf", "php", "boost", "ofl", "osl", "afl", "odbl", "odc-by", "pddl", "sspl", "busl", "elastic", "cc0", "cc-by",
+             "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd"}
+
 # Identifiers that say enough without any words before them.
 UNMISTAKABLE = {"mpl", "epl", "gpl", "lgpl", "agpl"}
 
 # Ways to state a license, the strongest first: rank, what stands before the name, what follows it.
 GRANT = "(?:licen[cs]ed|released|distributed|available|published|provided|covered) (?:under|by) (?:the )?(?:terms of the )?"
-VERSION = "(?: international| unported| generic)?(?: licen[cs]e)?(?: version| v)? v?([0-9]+(?: [0-9]+)?)"
+VERSION = "(?: international| unported| generic)?(?: licen[cs]e)?(?: version| v)? v?([0-9](?: [0-9]{1,2})?)"
 STATEMENTS = [(1, "spdx licen[cs]e identifier ", f"(?:{VERSION})?"), (2, GRANT, VERSION), (3, "", VERSION),
               (4, GRANT, ""), (5, "", "")]
 
@@ -128,7 +148,9 @@ CONFIDENCE = {1: 1.0, 2: 0.95, 3: 0.85, 4: 0.8, 5: 0.6}
 def rules() -> list[tuple[int, str, str, str]]:
     """Every (rank, label, keyword, pattern), the ones that win first."""
     made = [(rank, label, keyword, f" {before}{name}{after}(?= )")
-            for rank, before, after in STATEMENTS for label, keyword, name in LICENSES]
+            for rank, before, after in STATEMENTS for label, keyword, name in LICENSES
+            if label in VERSIONED or VERSION not in after]
+    made += [(2, label, keyword, f" {text}(?= )") for label, keyword, text in TEXTS]
     listed = "|".join(IDENTIFIERS.values())
     for label, name in IDENTIFIERS.items():
         # The second identifier of "MIT OR Apache-2.0" has the first one before it.
