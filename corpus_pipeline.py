@@ -15,7 +15,7 @@ from storepulse.llm.stage_tables import keep
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; those without text or without a letter go."""
     known = languages.identify(docs).where(f"language.lang_pred <> '{languages.UNDETERMINED}'")
-    return known.select(*docs.columns)
+    return known.select("document.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -161,12 +161,12 @@ def held_out(key: Column, folds: int, fold: int) -> Column:
 
 
 def identify(documents: DataFrame) -> DataFrame:
-    """The documents with a struct column ``language``, learned from their own labels outside the held-out third."""
+    """Each row as ``document`` beside its ``language``, both structs; learned from the labels outside the held-out third."""
     documents = documents.where(F.col("doc_id").isNotNull())
     model = learn(documents.where(~held_out(F.col("doc_id"), 3, 1)))
-    return documents.withColumn("language", predictor(*model)("text"))
+    return documents.select(F.struct(*documents.columns).alias("document"), predictor(*model)("text").alias("language"))
 
 
 def language_report(documents: DataFrame) -> DataFrame:
     """One row per document: the predicted language, its share of the words, and all languages found."""
-    return identify(documents).select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"), "language.*")
+    return identify(documents).select("document.doc_id", held_out(F.col("document.doc_id"), 3, 1).alias("held_out"), "language.*")

@@ -142,9 +142,9 @@ def mix(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
 def take(documents: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE) -> DataFrame:
     """The documents of the mix, each as often as it is taken; rows of the same id count as one document."""
     documents = one_row_each(documents)
-    times = mix(documents, weights, share).where("times > 0").select(F.col("doc_id").alias("_id"), "times")
-    return (documents.join(times, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(*documents.columns))
+    times = mix(documents, weights, share).where("times > 0").select("doc_id", "times")
+    rows = documents.select("doc_id", F.struct(*documents.columns).alias("document"))  # their columns may have any names
+    return rows.join(times, "doc_id").select("document", F.explode(F.sequence(F.lit(1), "times"))).select("document.*")
 
 
 def mix_report(documents: DataFrame) -> DataFrame:

@@ -131,7 +131,10 @@ def _sharing_rare_shingles(sets: DataFrame) -> DataFrame:
 
 
 def group_copies(documents: DataFrame) -> DataFrame:
-    """``doc_id, group_id``: the smallest id of the group of near copies that a document belongs to."""
+    """``doc_id, group_id``: the smallest id of the group of near copies that a document belongs to.
+
+    Each id may stand in one row only.
+    """
     documents = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     keys = F.arrow_udf(bands, ArrayType(LongType()))("text")
     signed = keep(documents.select("doc_id", F.sha2("text", 256).alias("content"), keys.alias("bands")), "signatures")
@@ -170,5 +173,5 @@ def drop_copies(documents: DataFrame) -> DataFrame:
 
 
 def copy_report(documents: DataFrame) -> DataFrame:
-    """One row per document: its group of near copies and whether it stays."""
-    return group_copies(documents).withColumn("kept", F.col("doc_id") == F.col("group_id"))
+    """One row per document: its group of near copies and whether it stays; rows of the same id count as one."""
+    return group_copies(one_row_each(documents.select("doc_id", "text"))).withColumn("kept", F.col("doc_id") == F.col("group_id"))

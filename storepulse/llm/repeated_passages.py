@@ -10,7 +10,8 @@ a smaller id is removed. Three passes find those windows without shuffling all o
    their words. Runs in very many documents are grouped in parts first, so no window gathers in one task.
 3. The covered words are taken out of the texts.
 
-A null text has no words. Texts shorter than a window stay whole. Words are compared as they are.
+A null text has no words. Texts shorter than a window stay whole. Words are compared as they are. Rows of the same
+id count as one document, the one with the smallest text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.byte_text import blocks, mixed, run_hashes, word_hashes
+from storepulse.llm.repeated_rows import one_row_each
 from storepulse.llm.stage_tables import keep
 
 WINDOW, RUN = 50, 25
@@ -177,7 +179,7 @@ def _without(texts: pa.Array, firsts: pa.Array) -> pa.Array:
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """The documents' ids with ``n_words, n_removed`` and ``kept``, the text that is left."""
-    documents = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    documents = one_row_each(documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text"))
     covered = repeated_windows(documents).groupBy("doc_id").agg(F.collect_list("first").alias("firsts"))
     cut = F.arrow_udf(_without, "n_words long, n_removed long, kept string")
     return documents.join(covered, "doc_id", "left").select("doc_id", cut("text", "firsts").alias("_")).select("doc_id", "_.*")

@@ -57,7 +57,7 @@ def word_numbers(texts: pa.Array) -> pa.Array:
 def _sample(texts: DataFrame, ids: DataFrame, size: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """Words of about ``limit`` of the texts with the ``size`` ids, and where each text begins among them."""
     part = F.abs(F.xxhash64("doc_id") % 1_000_000) / 1_000_000
-    chosen = texts.join(F.broadcast(ids.where(part < limit / max(1, size)).select("doc_id")), "doc_id")
+    chosen = texts.join(F.broadcast(ids.where(part < limit / max(1, size)).select("doc_id").distinct()), "doc_id")
     words = F.arrow_udf(word_numbers, ArrayType(IntegerType()))("text")
     lists = chosen.select("doc_id", words.alias("words")).orderBy("doc_id").toArrow()["words"].combine_chunks()
     return lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
