@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.next_row import with_next
-
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -82,20 +80,7 @@ def as_text(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda x: F.lpad(F.hex(x), 16, "0")), "")
 
 
-def edited_likeness(documents: DataFrame) -> DataFrame:
-    """How alike each document is to an edited copy of itself and to its neighbour.
-
-    The edited copy ends in the beginning of the next document, by descending id, in place of its own
-    last third. Shows on real texts what the estimates say of a half-shared and of an unrelated text.
-    """
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    paired = with_next(with_fingerprint(texts, "text", "sketch"), "doc_id", ["text", "sketch"])
-    cut = F.floor(F.length("text") / 3).cast("int")
-    edited = paired.withColumn("edited", F.concat(
-        F.col("text").substr(F.lit(1), F.length("text") - cut), F.col("next_text").substr(F.lit(1), cut)))
-    return with_fingerprint(edited, "edited", "edited_sketch").select(
-        "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        as_text(F.col("sketch")).alias("fingerprint"), as_text(F.col("edited_sketch")).alias("edited_fingerprint"),
-        resemblance(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
-        resemblance(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
-        distinct_shingles(F.col("sketch")).alias("n_shingles"))
+def fingerprint_report(documents: DataFrame) -> DataFrame:
+    """One row per document: its fingerprint as text, and its estimated number of distinct shingles."""
+    return with_fingerprint(documents.select("doc_id", "text"), "text", "sketch").select(
+        "doc_id", as_text(F.col("sketch")).alias("fingerprint"), distinct_shingles(F.col("sketch")).alias("n_shingles"))

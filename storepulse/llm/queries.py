@@ -58,8 +58,8 @@ def token_ids(spark: SparkSession, location: str) -> DataFrame:
 
 
 def text_fingerprints(spark: SparkSession, location: str) -> DataFrame:
-    """The fingerprint of each document, and how alike it is to an edited copy and to its neighbour."""
-    return fingerprints.edited_likeness(_table(spark, location, "documents"))
+    """The fingerprint of each document."""
+    return fingerprints.fingerprint_report(_table(spark, location, "documents"))
 
 
 def benchmark_text(spark: SparkSession, location: str) -> DataFrame:
