@@ -9,6 +9,7 @@ from storepulse.config import DEFAULT
 from storepulse.functions.calendar import (day_month, month_label, parse_month, period_text, ts_lit,
                                            week_start)
 from storepulse.functions.channels import channel_family
+from storepulse.operators import audit
 from storepulse.operators import latest as latest_ops
 from storepulse.operators import scoring
 from storepulse.operators.dashboard import status_label
@@ -135,6 +136,19 @@ def goal_forecast(spark: SparkSession, location: str, as_of: str = "2026-12-27 0
     return goal_outlook(expected_week(t.snapshots, ts_lit(as_of)), t.stores)
 
 
+def false_alarms(spark: SparkSession, location: str) -> DataFrame:
+    """Alerts that failed page reads caused or hid, each with the score it would have without them."""
+    return audit.false_alarms(Tables(spark, location).snapshots)
+
+
+def slow_decline(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """Active stores in lasting decline over 16 weeks, with the level that their newest snapshot shows."""
+    t, end = Tables(spark, location), as_of_col(spark, as_of)
+    levels = scoring.score_latest(t.snapshots, end).select("store_id", "level")
+    active = t.stores.where("active").select("store_id")
+    return audit.slow_decline(t.snapshots, end).join(active, "store_id", "left_semi").join(levels, "store_id")
+
+
 def channel_conversion_trend(spark: SparkSession, location: str) -> DataFrame:
     """Per channel family and week: contacts, sales, and sales in percent of contacts over all stores."""
     t = Tables(spark, location)
