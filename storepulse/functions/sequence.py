@@ -49,6 +49,20 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
             .drop("_carry", _BUCKET))
 
 
+def greatest_before(df: DataFrame, keys: Sequence[str], number: str, value: Column, out: str, width: int = 1_000_000) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows of the same key with a smaller ``number``, NULL when there is none.
+
+    A key's rows are ordered per ``width`` numbers; each slice inherits the greatest value of the slices before it.
+    """
+    staged = df.withColumn(_BUCKET, F.floor(F.col(number) / width)).withColumn("_value", value)
+    inner = Window.partitionBy(*keys, _BUCKET).orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (staged.groupBy(*keys, _BUCKET).agg(F.max("_value").alias("_greatest"))
+             .select(*keys, _BUCKET, F.max("_greatest").over(earlier).alias("_carry")))
+    return (staged.withColumn(out, F.max("_value").over(inner)).join(carry, [*keys, _BUCKET], "left")
+            .withColumn(out, F.greatest(out, "_carry")).drop("_carry", "_value", _BUCKET))
+
+
 def number_newest_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str,
                         bucket: Column | None = None) -> DataFrame:
     """Add ``out`` = 1 for the newest row of each key, counting by ``order`` descending.

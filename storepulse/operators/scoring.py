@@ -105,8 +105,8 @@ def score_history(snapshots: DataFrame, rules: ScoreRules = DEFAULT.score) -> Da
     return apply_goal_override(scored, "goal_met", rules).drop("prev")
 
 
-def latest_with_previous(snapshots: DataFrame, as_of: Column) -> DataFrame:
-    """The newest snapshot of each store up to ``as_of``, with its previous snapshot's metrics.
+def latest_with_previous(snapshots: DataFrame, as_of: Column, values: tuple[str, ...] = METRIC_NAMES) -> DataFrame:
+    """The newest snapshot of each store up to ``as_of``, with ``values`` of its previous snapshot in ``prev``.
 
     Each store's rows are cut to the two newest before the shuffle, and the second
     of them is the first one's previous: one scan and one small shuffle.
@@ -114,7 +114,7 @@ def latest_with_previous(snapshots: DataFrame, as_of: Column) -> DataFrame:
     newest = Window.partitionBy("store_id").orderBy(F.desc("collected_at"), F.desc("snapshot_id"))
     two = (snapshots.where(F.col("collected_at") <= as_of)
            .withColumn("_place", F.row_number().over(newest)).where(F.col("_place") <= 2))
-    return (two.withColumn("prev", F.lead(F.struct(*METRIC_NAMES)).over(newest))
+    return (two.withColumn("prev", F.lead(F.struct(*values)).over(newest))
             .where(F.col("_place") == 1).drop("_place"))
 
 
@@ -135,15 +135,15 @@ def score_between(snapshots: DataFrame, start: Column, end: Column, rules: Score
 def score_selected(snapshots: DataFrame, keep: Column, rules: ScoreRules = DEFAULT.score) -> DataFrame:
     """The snapshots matching ``keep``, scored as in the full history.
 
-    Only rows from the earliest kept one onwards are ordered, and before it the one
+    Only rows from the earliest to the latest kept one are ordered, and before them the one
     newest row of each store; the rest of the history is only filtered and aggregated.
     """
     from storepulse.operators.latest import latest_snapshot
 
     marked = snapshots.withColumn("_keep", F.coalesce(keep, F.lit(False)))
-    start = marked.where(F.col("_keep")).select(F.min("collected_at")).scalar()
+    start, end = (marked.where(F.col("_keep")).select(bound("collected_at")).scalar() for bound in (F.min, F.max))
     before = latest_snapshot(snapshots.where(F.col("collected_at") < start), start).withColumn("_keep", F.lit(False))
-    rows = marked.where(F.col("collected_at") >= start).unionByName(before)
+    rows = marked.where((F.col("collected_at") >= start) & (F.col("collected_at") <= end)).unionByName(before)
     return score_history(rows, rules).where(F.col("_keep")).drop("_keep")
 
 

@@ -141,6 +141,18 @@ def false_alarms(spark: SparkSession, location: str) -> DataFrame:
     return audit.false_alarms(Tables(spark, location).snapshots)
 
 
+def stale_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Scores fixed at insertion that snapshots loaded late made wrong, each with its right score."""
+    return audit.stale_scores(Tables(spark, location).snapshots)
+
+
+def sales_change_causes(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
+    """Per active store and channel family: the newest change in sales, split into traffic and conversion."""
+    t = Tables(spark, location)
+    snapshots = t.snapshots.join(t.stores.where("active").select("store_id"), "store_id", "left_semi")
+    return audit.sales_change_causes(snapshots, t.snapshot_channels, as_of_col(spark, as_of))
+
+
 def slow_decline(spark: SparkSession, location: str, as_of: str | None = None) -> DataFrame:
     """Active stores in lasting decline over 16 weeks, with the level that their newest snapshot shows."""
     t, end = Tables(spark, location), as_of_col(spark, as_of)
