@@ -14,6 +14,7 @@ from storepulse.operators import captures as cap
 from storepulse.operators import ingest as ing
 from storepulse.operators import scoring
 from storepulse.operators.latest import latest_snapshot, ranking_change
+from storepulse.operators.managers import briefings
 from storepulse.operators.reconcile import reconcile_channels as reconcile
 from storepulse.plans.context import Tables
 from storepulse.session import checkpoint_root, new_work_dir
@@ -167,6 +168,13 @@ def monday_ranking(spark: SparkSession, location: str, warehouse: str | None = N
     return ranking_change(scoring.score_latest(stored, forever), latest_snapshot(appended, forever), t.stores)
 
 
+def manager_briefings(spark: SparkSession, location: str, run_date: str = "2027-01-03", warehouse: str | None = None) -> DataFrame:
+    """Land the weekly run and brief every manager on it: their stores in alert, and those that it didn't collect."""
+    t = Tables(spark, location)
+    landed = weekly_ingest(spark, location, warehouse).where(F.col("collected_at") >= ts_lit(run_date))
+    return briefings(latest_snapshot(landed, ts_lit("9999-12-31")), t.stores, t.managers, digest_line())
+
+
 def alert_digest(spark: SparkSession, location: str, warehouse: str | None = None) -> DataFrame:
     """One printable digest line per newly ingested snapshot."""
     t = Tables(spark, location)

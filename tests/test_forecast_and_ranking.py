@@ -55,3 +55,28 @@ def test_ranking_before_and_after_a_run(spark, sf001):
                 for store, row in after.items()}
     rows = ingest.monday_ranking(spark, sf001).collect()
     assert len(rows) == len(expected) and {tuple(row) for row in rows} == expected
+
+
+def test_briefings_after_a_run(spark, data_dir):
+    """Each manager's lists in plain Python, from the rows and lines of the same run."""
+    location = os.path.join(data_dir, "sf0.01")
+    run = {}
+    for row in ingest.weekly_ingest(spark, location).where("collected_at >= '2027-01-03'").orderBy("collected_at", "snapshot_id").collect():
+        run[row["store_id"]] = row
+    lines = {(r["store_id"], r["collected_at"]): r["line"] for r in ingest.alert_digest(spark, location).collect()}
+    managers = {r["manager_id"]: r["email"] for r in scan_table(spark, location, "managers").where("active").collect()}
+    expected = {}
+    stores = [s for s in scan_table(spark, location, "stores").where("active").collect() if s["manager_id"] in managers]
+    for store in stores:
+        briefing = expected.setdefault(store["manager_id"], {"levels": [], "lines": [], "uncollected": []})
+        row = run.get(store["store_id"])
+        if row is not None:
+            briefing["levels"].append(row["level"])
+            if row["level"] != "verde":
+                briefing["lines"].append((-row["score"], store["store_name"], store["store_id"], lines[row["store_id"], row["collected_at"]]))
+        elif store["secret"] is not None:
+            briefing["uncollected"].append(store["store_name"])
+    found = {tuple(r[:5]) + (tuple(r["lines"]), tuple(r["uncollected"])) for r in ingest.manager_briefings(spark, location).collect()}
+    assert found == {(manager, managers[manager], len(b["levels"]), b["levels"].count("vermelho"), b["levels"].count("amarelo"),
+                      tuple(line[3] for line in sorted(b["lines"])), tuple(sorted(b["uncollected"]))) for manager, b in expected.items()}
+    assert any(b["uncollected"] for b in expected.values()) and any(b["lines"] for b in expected.values())
