@@ -17,11 +17,15 @@ WITH placed AS (
     JOIN snapshot_channels c ON c.snapshot_id = p.snapshot_id
     WHERE place <= 2 AND p.store_id IN (SELECT store_id FROM placed WHERE place = 2)
     GROUP BY 1, 2
+), changes AS (
+    SELECT *, (contacts_now - contacts_before)::HUGEINT * sales_before AS share FROM sums
 ), effects AS (
-    SELECT *, CASE WHEN contacts_before = 0 THEN (sales_now - sales_before)::DECIMAL(22,2)
-                   ELSE round(((contacts_now - contacts_before) * sales_before)::DECIMAL(24,8) / contacts_before, 2)::DECIMAL(22,2)
-              END AS traffic_effect
-    FROM sums
+    -- Whole hundredths, rounded half-up away from zero.
+    SELECT * EXCLUDE (share),
+           CASE WHEN contacts_before = 0 THEN (sales_now - sales_before)::DECIMAL(22,2)
+                ELSE ((sign(share) * ((200 * abs(share) + contacts_before) // (2 * contacts_before)))::BIGINT::DECIMAL(19,0)
+                      * 0.01::DECIMAL(3,2))::DECIMAL(22,2) END AS traffic_effect
+    FROM changes
 )
 SELECT *, (sales_now - sales_before - traffic_effect)::DECIMAL(22,2) AS conversion_effect
 FROM effects
