@@ -99,3 +99,15 @@ def test_saved_pages_read_back_whole(spark, workdir):
     got = {(r["store_name"], r["collected_at"].isoformat(sep=" "), r["html"])
            for r in scan_pages(spark, os.path.join(workdir, "pages")).collect()}
     assert got == set(pages)
+
+
+def test_saved_pages_are_read_without_a_partition_per_folder(spark, workdir):
+    folder = os.path.join(workdir, "pages", "store_name=Loja 1", "collected_at=2027-01-03 22%3A00%3A00")
+    os.makedirs(folder)
+    for name, html in [("a.html", "<p>1</p>"), ("b.html", "")]:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(html)
+    pages = scan_pages(spark, os.path.join(workdir, "pages"))
+    scans = [line for line in pages._jdf.queryExecution().analyzed().toString().splitlines() if "Relation [" in line]
+    assert scans and not any("collected_at" in line for line in scans)
+    assert sorted((r["store_name"], r["html"]) for r in pages.collect()) == [("Loja 1", ""), ("Loja 1", "<p>1</p>")]
