@@ -124,6 +124,14 @@ def test_period_csv_round_trip(spark, workdir):
     assert [row[1] for row in lines[6:]] == ["Google Ads", "Site"]
 
 
+def test_channel_rows_are_joined_once(spark):
+    """Snapshots get their store's name before the channel rows join them."""
+    tables = [spark.createDataFrame([], SCHEMAS[name]) for name in ("snapshot_channels", "snapshots", "stores")]
+    plan = rep.period_channel_report(*tables)._jdf.queryExecution().analyzed().toString()
+    outer = next(line for line in plan.splitlines() if "Join Inner" in line)
+    assert "snapshot_id" in outer and "store_id" not in outer
+
+
 def test_trailing_month_bounds():
     from storepulse.functions.calendar import parse_month
     assert parse_month("2026-12") == ("2026-12-01 00:00:00", "2027-01-01 00:00:00")
