store_channel_history: move channel rows once to join their snapshots

Symptom: The job wrote 714 MB of shuffle files for 0.11 GB of tables.
Evidence: Sums per snapshot and family were shuffled by both keys, then the same 225 MB again by snapshot alone for the join.
Fix: Join channel rows to their snapshots first and sum once; a mark on each snapshot's first row of a family replaces the count per snapshot.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 980 -> 901 s, shuffle 7.40 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 772 -> 554 MB; at 6 GB of input CPU 4556 -> 3918 s, shuffle 44.87 -> 26.33 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 864 -> 810 s, shuffle 6.96 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 772 -> 520 MB.

@@ -81,25 +81,25 @@ def calendar_labels(spark: SparkSession, location: str) -> DataFrame:
 def store_channel_history(spark: SparkSession, location: str) -> DataFrame:
     """Per store, week and channel family: contacts, sales, revenue and contributing snapshots.
 
-    Channel rows are first summed per (snapshot, family), combining map-side, so
-    fewer rows meet the join with the snapshots, and each remaining row is one
-    contributing snapshot: the count needs no distinct aggregate.
+    Channel rows are shuffled once to meet their snapshot, and partial sums once to their store and week. The
+    first row of each family of a snapshot is marked in the order that the join needs anyway, so contributing
+    snapshots are counted without a distinct aggregate and its memory. A snapshot has one row per channel, so
+    none gets large.
     """
     t = Tables(spark, location)
     zero, zmoney = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(12,2)")
-    per_snapshot = (t.snapshot_channels
-                    .select("snapshot_id", channel_family(F.col("channel")).alias("family"), "contacts",
-                            F.coalesce(F.col("sales"), zero).alias("sales"),
-                            F.coalesce(F.col("revenue"), zmoney).alias("revenue"))
-                    .groupBy("snapshot_id", "family")
-                    .agg(F.sum("contacts").alias("contacts"), F.sum("sales").alias("sales"),
-                         F.sum("revenue").alias("revenue")))
+    by_family = Window.partitionBy("snapshot_id").orderBy("family")
+    channels = (t.snapshot_channels
+                .select("snapshot_id", channel_family(F.col("channel")).alias("family"), "contacts",
+                        F.coalesce(F.col("sales"), zero).alias("sales"),
+                        F.coalesce(F.col("revenue"), zmoney).alias("revenue"))
+                .withColumn("first_of_family", F.row_number().over(by_family) == F.rank().over(by_family)))
     snaps = t.snapshots.select("snapshot_id", "store_id", week_start("collected_at").alias("week_start"))
-    return (per_snapshot.join(snaps, "snapshot_id")
+    return (channels.join(snaps, "snapshot_id")
             .groupBy("store_id", "week_start", "family")
             .agg(F.sum("contacts").alias("contacts"), F.sum("sales").alias("sales"),
                  F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
-                 F.count(F.lit(1)).alias("snapshots")))
+                 F.count_if("first_of_family").alias("snapshots")))
 
 
 def store_goal_history(spark: SparkSession, location: str) -> DataFrame:

@@ -88,3 +88,37 @@ def test_channel_conversion_trend(spark, workdir):
                           "snapshot_id long, channel string, contacts long, sales long").write.parquet(f"{workdir}/snapshot_channels.parquet")
     rows = {(str(r["week_start"]), r["contacts"]): (r["sales"], r["conversion"]) for r in history.channel_conversion_trend(spark, workdir).collect()}
     assert rows == {("2026-02-23", 10): (5, 50.0), ("2026-03-02", 40): (3, 7.5), ("2026-03-02", 0): (2, None)}
+
+
+def channel_history_tables(spark, folder):
+    at = lambda day: dt.datetime(2026, 3, day, 22)
+    spark.createDataFrame([(1, 7, at(2)), (2, 7, at(3)), (3, None, at(3)), (4, 8, at(2)), (4, 8, at(2))],
+                          "snapshot_id long, store_id long, collected_at timestamp").write.parquet(f"{folder}/snapshots.parquet")
+    spark.createDataFrame([(1, "Google Ads", 10, 5, "9999999999.99"), (1, "google maps", 1, None, None), (2, "GOOGLE", 4, 3, "9999999999.99"),
+                           (2, None, 3, 1, "0.01"), (2, None, 3, 1, "0.01"), (3, "Rádio", None, 2, "-1.50"), (4, "Site", 6, 0, "2.25"),
+                           (9, "Google", 5, 5, "5.00"), (None, "Google", 5, 5, "5.00")],
+                          "snapshot_id long, channel string, contacts long, sales long, revenue string") \
+        .withColumn("revenue", F.col("revenue").cast("decimal(12,2)")).write.parquet(f"{folder}/snapshot_channels.parquet")
+
+
+def test_store_channel_history_of_odd_rows(spark, workdir):
+    """Unnamed channels, missing values, repeated rows and rows without a snapshot."""
+    channel_history_tables(spark, workdir)
+    rows = history.store_channel_history(spark, workdir)
+    assert {str(r["week_start"]) for r in rows.collect()} == {"2026-03-02"}
+    assert {(r["store_id"], r["family"]): (r["contacts"], r["sales"], str(r["revenue"]), r["snapshots"]) for r in rows.collect()} == {
+        (7, "Google"): (15, 8, "19999999999.98", 2), (7, None): (6, 2, "0.02", 1), (None, "Rádio"): (None, 2, "-1.50", 1),
+        (8, "Site"): (12, 0, "4.50", 2)}
+    assert dict(rows.dtypes)["revenue"] == "decimal(22,2)"
+
+
+def test_store_channel_history_moves_channel_rows_once_for_the_join(spark, workdir):
+    channel_history_tables(spark, workdir)
+    broadcast_below = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = history.store_channel_history(spark, workdir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_below)
+    assert plan.count("Exchange hashpartitioning(snapshot_id") == 2  # the channel rows and the snapshots
+    assert plan.count("Exchange") == 3
