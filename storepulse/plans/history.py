store_channel_history: add up revenue in whole cents

Symptom: Partial sums were the largest shuffle left, 247 MB of 464 MB for 0.11 GB of tables.
Evidence: Sums of money are decimals of 22 digits, which take a 16-byte field of their own and a flag in every shuffled row.
Fix: Sum whole cents as bigint and turn the total back into money; totals are exact and keep their type.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 980 -> 901 s, shuffle 7.40 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 772 -> 554 MB; at 6 GB of input CPU 4556 -> 3918 s, shuffle 44.87 -> 26.33 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 5.28 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 864 -> 810 s, shuffle 6.96 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 772 -> 520 MB.

@@ -84,21 +84,22 @@ def store_channel_history(spark: SparkSession, location: str) -> DataFrame:
     Channel rows are shuffled once to meet their snapshot, and partial sums once to their store and week. The
     first row of each family of a snapshot is marked in the order that the join needs anyway, so contributing
     snapshots are counted without a distinct aggregate and its memory. A snapshot has one row per channel, so
-    none gets large.
+    none gets large. Revenue is added up in whole cents: exact, and smaller to shuffle than the wide
+    decimal that sums of money have.
     """
     t = Tables(spark, location)
-    zero, zmoney = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(12,2)")
+    zero = F.lit(0).cast("bigint")
     by_family = Window.partitionBy("snapshot_id").orderBy("family")
     channels = (t.snapshot_channels
                 .select("snapshot_id", channel_family(F.col("channel")).alias("family"), "contacts",
                         F.coalesce(F.col("sales"), zero).alias("sales"),
-                        F.coalesce(F.col("revenue"), zmoney).alias("revenue"))
+                        F.coalesce((F.col("revenue") * 100).cast("bigint"), zero).alias("cents"))
                 .withColumn("first_of_family", F.row_number().over(by_family) == F.rank().over(by_family)))
     snaps = t.snapshots.select("snapshot_id", "store_id", week_start("collected_at").alias("week_start"))
     return (channels.join(snaps, "snapshot_id")
             .groupBy("store_id", "week_start", "family")
             .agg(F.sum("contacts").alias("contacts"), F.sum("sales").alias("sales"),
-                 F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
+                 (F.sum("cents").cast("decimal(20,0)") / 100).cast("decimal(22,2)").alias("revenue"),
                  F.count_if("first_of_family").alias("snapshots")))
 
 
