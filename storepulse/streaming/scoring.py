score_stream: hand captures to the stateful step as one column

Symptom: Scoring 20,000 streamed captures took 2234 CPU seconds a GB, 1912 of them in Python.
Evidence: Most stores have one capture in a batch, and Python converted 8 columns in and 14 out for each store; a profile shows nearly all time in these conversions.
Fix: Pass each capture, and the newest earlier one, as a struct; the state kept per store stays as it was, so running streams can go on.
Effect: at 1 GB of input CPU 1933 -> 1243 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 1.03 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7749 -> 3229 s, shuffle 1.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 6.17 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1948 -> 1239 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -27,34 +27,39 @@ from storepulse.sources.history import read_or_empty
 
 KEYS = ["store_id", "collected_at"]
 METRICS = list(scoring.METRIC_NAMES)
-HELD = ["collected_at timestamp", *[f"{m} double" for m in METRICS]]
-ROWS = ", ".join(["store_id long", *HELD, "goal_met boolean", *[f"arrived_{column}" for column in HELD]])
+HELD = ["collected_at", *METRICS]
+HELD_TYPES = ", ".join(["collected_at timestamp", *[f"{m} double" for m in METRICS]])
+ROWS = f"store_id long, capture struct<{HELD_TYPES}, goal_met boolean>, arrived struct<{HELD_TYPES}>"
 SCORES = "store_id long, collected_at timestamp, score double, level string, alerts array<string>"
 
 
 def _with_arrived(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Each capture of a store beside the newest one of earlier batches."""
     held = state.get if state.exists else None
+    arrived = dict(zip(HELD, held)) if held else None
     newest = held
     for rows in batches:
-        last = rows.loc[rows["collected_at"].idxmax()]
+        last = max((c for c in rows["capture"] if c["collected_at"]), key=lambda c: c["collected_at"])
         if newest is None or last["collected_at"] > newest[0]:
-            newest = (last["collected_at"].to_pydatetime(), *(float(last[m]) for m in METRICS))
-        rows["arrived_collected_at"] = pd.Series(pd.Timestamp(held[0]) if held else pd.NaT, rows.index, "datetime64[ns]")
-        for place, metric in enumerate(METRICS, 1):
-            rows[f"arrived_{metric}"] = float(held[place]) if held else None
+            newest = tuple(last[column] for column in HELD)
+        rows["arrived"] = [arrived] * len(rows)
         yield rows
     state.update(newest)
 
 
 def with_arrived(captures: DataFrame, stores: DataFrame) -> DataFrame:
-    """Good captures of known stores, each with the store's newest capture of earlier batches in ``arrived_*`` columns."""
+    """Good captures of known stores, each with the store's newest capture of earlier batches in ``arrived_*`` columns.
+
+    Python gets each capture as one struct: most stores have one capture in a batch, and every column of such a small
+    group is converted on its own.
+    """
     good = captures.where(~cap.is_failed())
     resolved = cap.backfill_totals(good.join(cap.store_by_name(stores), "store_name"))
-    rows = resolved.select(*KEYS, *[F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in METRICS],
-                           cap.goal_met_at_ingest().alias("goal_met"))
-    return rows.groupBy("store_id").applyInPandasWithState(
-        _with_arrived, ROWS, ", ".join(HELD), "append", GroupStateTimeout.NoTimeout)
+    metrics = [F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m) for m in METRICS]
+    rows = resolved.select("store_id", F.struct("collected_at", *metrics, cap.goal_met_at_ingest().alias("goal_met")).alias("capture"))
+    paired = rows.groupBy("store_id").applyInPandasWithState(
+        _with_arrived, ROWS, HELD_TYPES, "append", GroupStateTimeout.NoTimeout)
+    return paired.select("store_id", "capture.*", *[F.col(f"arrived.{column}").alias(f"arrived_{column}") for column in HELD])
 
 
 def score_batch(rows: DataFrame, stored: DataFrame, scored: DataFrame) -> DataFrame:
@@ -62,9 +67,8 @@ def score_batch(rows: DataFrame, stored: DataFrame, scored: DataFrame) -> DataFr
     done = stored.select(*KEYS).unionByName(scored.select(*KEYS))
     fresh = previous_of_batch(new_rows(rows.dropDuplicates(KEYS), done), stored)
     is_late = F.coalesce(F.col("arrived_collected_at") > F.col("collected_at"), F.lit(False))
-    held = ["collected_at", *METRICS]
     pack = lambda prefix="": F.struct(*[F.col(f"{prefix}{m}").cast("double" if m in METRICS else "timestamp").alias(m)
-                                        for m in held])
+                                        for m in HELD])
     late = rows.where(is_late).select("store_id").distinct()
     newest = latest_snapshot(stored.join(late, "store_id", "left_semi"), F.lit("9999-12-31").cast("timestamp")).select(
         "store_id", pack().alias("newest"))

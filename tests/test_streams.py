@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import time
 
 import pytest
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from storepulse.plans import ingest, managers, streams
 from storepulse.sources.tables import SCHEMAS, scan_table
+from storepulse.streaming.ingest import captures_stream
+from storepulse.streaming.scoring import with_arrived
 
 RESULT = ["store_id", "collected_at", "score", "level", "alerts"]
 
@@ -72,6 +75,25 @@ def test_late_captures(spark, workdir):
     assert [(r["collected_at"].month, r["score"]) for r in rows] == [(2, 25.0), (2, 12.0), (4, 12.0), (5, 0.0)]
 
 
+def test_captures_without_a_time_and_repeated_captures(spark, workdir):
+    made_up_tables(spark, workdir)
+    landing = f"{workdir}/landing"
+    without_time = capture(spark, "2026-04-08", 70).withColumn("collected_at", F.lit(None).cast("timestamp"))
+    land(capture(spark, "2026-04-01", 40).union(capture(spark, "2026-04-01", 40)).union(without_time), landing)  # 50 -> 40
+    land(without_time.union(capture(spark, "2026-05-01", 30)), landing)  # the one without a time isn't the newest: 40 -> 30
+    rows = streams.score_stream(spark, workdir, f"{workdir}/work", landing, max_files_per_trigger=1)
+    assert [(r["collected_at"].month, r["score"]) for r in rows.where("collected_at IS NOT NULL").orderBy("collected_at").collect()] == [
+        (4, 12.0), (5, 12.0)]
+
+
+def test_python_gets_each_capture_as_one_column(spark, sf001):
+    """Every column is converted for each store on its own, which costs more than all else where stores have few captures."""
+    captures = captures_stream(spark, f"{sf001}/captures.parquet")
+    plan = with_arrived(captures, scan_table(spark, sf001, "stores"))._jdf.queryExecution().analyzed()
+    step = next(line for line in plan.toString().splitlines() if "FlatMapGroupsInPandasWithState" in line)
+    assert re.search(r"\[store_id#\w+, capture#\w+, arrived#\w+\]", step)
+
+
 def test_streamed_points_equal_the_batch_job_over_restarts(spark, sf001, workdir):
     snapshots = scan_table(spark, sf001, "snapshots")
     landing, work = f"{workdir}/landing", f"{workdir}/work"
